@@ -96,4 +96,45 @@ clean_baskets AS (
       AND user_id IS NOT NULL AND eval_set IS NOT NULL AND order_number IS NOT NULL
       AND order_dow IS NOT NULL AND order_hour_of_day IS NOT NULL
       AND days_since_prior_order IS NOT NULL AND order_size IS NOT NULL AND size_cat IS NOT NULL
+),
+shopper_history AS (
+    SELECT user_id, count(*) AS n_orders,
+    count(*) FILTER (WHERE order_dow = 0) AS n_dow_0, count(*) FILTER (WHERE order_dow = 1) AS n_dow_1,
+    count(*) FILTER (WHERE order_dow = 2) AS n_dow_2, count(*) FILTER (WHERE order_dow = 3) AS n_dow_3,
+    count(*) FILTER (WHERE order_dow = 4) AS n_dow_4, count(*) FILTER (WHERE order_dow = 5) AS n_dow_5,
+    count(*) FILTER (WHERE order_dow = 6) AS n_dow_6,
+    count(*) FILTER (WHERE order_hour_of_day = 0) AS n_hod_0, count(*) FILTER (WHERE order_hour_of_day = 1) AS n_hod_1,
+    count(*) FILTER (WHERE order_hour_of_day = 2) AS n_hod_2, count(*) FILTER (WHERE order_hour_of_day = 3) AS n_hod_3,
+    count(*) FILTER (WHERE order_hour_of_day = 4) AS n_hod_4, count(*) FILTER (WHERE order_hour_of_day = 5) AS n_hod_5,
+    count(*) FILTER (WHERE order_hour_of_day = 6) AS n_hod_6, count(*) FILTER (WHERE order_hour_of_day = 7) AS n_hod_7,
+    count(*) FILTER (WHERE order_hour_of_day = 8) AS n_hod_8, count(*) FILTER (WHERE order_hour_of_day = 9) AS n_hod_9,
+    count(*) FILTER (WHERE order_hour_of_day = 10) AS n_hod_10, count(*) FILTER (WHERE order_hour_of_day = 11) AS n_hod_11,
+    count(*) FILTER (WHERE order_hour_of_day = 12) AS n_hod_12, count(*) FILTER (WHERE order_hour_of_day = 13) AS n_hod_13,
+    count(*) FILTER (WHERE order_hour_of_day = 14) AS n_hod_14, count(*) FILTER (WHERE order_hour_of_day = 15) AS n_hod_15,
+    count(*) FILTER (WHERE order_hour_of_day = 16) AS n_hod_16, count(*) FILTER (WHERE order_hour_of_day = 17) AS n_hod_17,
+    count(*) FILTER (WHERE order_hour_of_day = 18) AS n_hod_18, count(*) FILTER (WHERE order_hour_of_day = 19) AS n_hod_19,
+    count(*) FILTER (WHERE order_hour_of_day = 20) AS n_hod_20, count(*) FILTER (WHERE order_hour_of_day = 21) AS n_hod_21,
+    count(*) FILTER (WHERE order_hour_of_day = 22) AS n_hod_22, count(*) FILTER (WHERE order_hour_of_day = 23) AS n_hod_23,
+    avg(order_size) AS order_size_mean, stddev_samp(order_size) AS order_size_std,
+    max(order_size) AS order_size_amax, min(order_size) AS order_size_amin,
+    count(*) FILTER (WHERE size_cat = 'small') AS small, count(*) FILTER (WHERE size_cat = 'medium') AS medium,
+    count(*) FILTER (WHERE size_cat = 'large') AS large, count(*) FILTER (WHERE size_cat = 'xl') AS xl
+FROM clean_baskets WHERE eval_set = 'prior' GROUP BY user_id
+),
+composition AS (
+    SELECT user_id,
+    sum(days_since_prior_order * n_lines) / sum(CASE WHEN days_since_prior_order IS NOT NULL THEN n_lines END)
+        AS days_since_prior_order,
+    CAST(sum(s_reordered) AS DOUBLE) / nullif(sum(k_reordered), 0) AS reordered,
+    CAST(sum(s_organic) AS DOUBLE) / nullif(sum(k_organic), 0) AS organic,
+    CAST(sum(s_popular) AS DOUBLE) / nullif(sum(k_popular), 0) AS popular,
+    CAST(sum(s_prepared) AS DOUBLE) / nullif(sum(k_prepared), 0) AS prepared,
+    CAST(sum(s_dairy) AS DOUBLE) / nullif(sum(k_dairy), 0) AS dairy,
+    CAST(sum(s_gluten) AS DOUBLE) / nullif(sum(k_gluten), 0) AS gluten,
+    CAST(sum(s_snack) AS DOUBLE) / nullif(sum(k_snack), 0) AS snack,
+    CAST(sum(s_meat) AS DOUBLE) / nullif(sum(k_meat), 0) AS meat,
+    CAST(sum(s_fish) AS DOUBLE) / nullif(sum(k_fish), 0) AS fish,
+    CAST(sum(s_beverage) AS DOUBLE) / nullif(sum(k_beverage), 0) AS beverage,
+    CAST(sum(s_veg) AS DOUBLE) / nullif(sum(k_veg), 0) AS veg
+FROM totals WHERE user_id IS NOT NULL GROUP BY user_id
 )
