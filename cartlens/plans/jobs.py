@@ -9,6 +9,7 @@ stage, which also cuts long lineages.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -220,18 +221,24 @@ def compare_models(spark: SparkSession, data_dir: str, families=TR.FAMILIES) ->
     split = SP.train_test_split(shoppers, "user_id", 0.25, 903).persist(StorageLevel.MEMORY_AND_DISK)
     raw_train = split.where(F.col("split") == "train")
     scaler = SC.fit_standardizer(raw_train, SHOPPER_FEATURES)
-    out = []
-    for family in families:
-        for scaled in (False, True):
-            data = scaler.transform(split) if scaled else split
-            train = SP.class_weights(data.where(F.col("split") == "train"))
-            test = data.where(F.col("split") == "test")
-            for weighted in (False, True):
-                model = TR.fit_classifier(train, family, weight="weight" if weighted else None)
-                counts = {(r["label"], r["prediction"]): r["count"]
-                          for r in model.predict(test).groupBy("label", "prediction").count().collect()}
-                s = scores_from_counts(counts) or {}
-                out.append((family, scaled, weighted, *(s.get(k) for k in ("accuracy", "precision", "recall", "f1"))))
+    trains, tests = {}, {}
+    for scaled in (False, True):
+        data = scaler.transform(split) if scaled else split
+        trains[scaled] = SP.class_weights(data.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
+        tests[scaled] = data.where(F.col("split") == "test")
+
+    def fit_and_score(case):
+        family, scaled, weighted = case
+        model = TR.fit_classifier(trains[scaled], family, weight="weight" if weighted else None)
+        counts = {(r["label"], r["prediction"]): r["count"]
+                  for r in model.predict(tests[scaled]).groupBy("label", "prediction").count().collect()}
+        s = scores_from_counts(counts) or {}
+        return (family, scaled, weighted, *(s.get(k) for k in ("accuracy", "precision", "recall", "f1")))
+
+    # The sixteen fits are independent; several run at once on the cluster.
+    cases = [(f, sc, w) for f in families for sc in (False, True) for w in (False, True)]
+    with ThreadPoolExecutor(max_workers=TR.CV_PARALLELISM) as pool:
+        out = list(pool.map(fit_and_score, cases))
     return spark.createDataFrame(
         out, "model string, scaled boolean, weighted boolean, accuracy double, precision double, recall double, f1 double"
     )
@@ -242,7 +249,8 @@ def tune_logistic(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFra
     rows, _ = labelled_split(spark, data_dir)
     train = SP.assign_folds(rows.where(F.col("split") == "train"), folds, "user_id", 903)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    results = [(c, TR.cross_validate(train, "logistic", {"C": c}, folds)) for c in TR.logistic_grid()]
+    grid = TR.logistic_grid()
+    results = list(zip(grid, TR.cross_validate_grid(train, "logistic", [{"C": c} for c in grid], folds)))
     best = max(results, key=lambda r: (r[1], -r[0]))[0]
     TR.fit_classifier(train, "logistic", params={"C": best})
     return spark.createDataFrame([(c, a, c == best) for c, a in results], "c double, cv_accuracy double, chosen boolean")
@@ -253,11 +261,12 @@ def tune_random_forest(spark: SparkSession, data_dir: str, draws: int = 50, fold
     rows, _ = labelled_split(spark, data_dir)
     train = SP.assign_folds(rows.where(F.col("split") == "train"), folds, "user_id", 903)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    out = []
-    for i, draw in enumerate(TR.forest_draws(draws, 903)):
-        acc = TR.cross_validate(train, "random_forest", TR.forest_params(draw), folds)
-        depth = draw["maxDepth"] if draw["maxDepth"] is not None else None
-        out.append((draw["numTrees"], depth, draw["minSplit"], draw["minInstancesPerNode"], draw["bootstrap"], acc, i))
+    settings = TR.forest_draws(draws, 903)
+    accs = TR.cross_validate_grid(train, "random_forest", [TR.forest_params(d) for d in settings], folds)
+    out = [
+        (d["numTrees"], d["maxDepth"], d["minSplit"], d["minInstancesPerNode"], d["bootstrap"], acc, i)
+        for i, (d, acc) in enumerate(zip(settings, accs))
+    ]
     best = max(out, key=lambda r: (r[5], -r[6]))
     TR.fit_classifier(train, "random_forest", params=TR.forest_params(TR.forest_draws(draws, 903)[best[6]]))
     return spark.createDataFrame(
