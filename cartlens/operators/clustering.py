@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +34,15 @@ log = logging.getLogger(__name__)
 
 
 def cluster_points(clean_baskets: DataFrame, scale: bool = True, columns: Sequence[str] = CLUSTER_COLUMNS):
-    """``order_id`` and the twelve inputs as doubles, z-scored when ``scale``."""
+    """``order_id`` and the twelve inputs as doubles, z-scored when ``scale``.
+
+    The unscaled points are persisted here, since fitting the scaler and
+    every clustering pass read them; z-scoring is then a cheap projection
+    over the cached rows, so the basket pipeline runs once and only one copy
+    is cached.
+    """
     pts = select_features(clean_baskets).select("order_id", *[F.col(c).cast("double").alias(c) for c in columns])
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     scaler: Standardizer | None = None
     if scale:
         scaler = fit_standardizer(pts, columns)

@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 def clustering_points(spark: SparkSession, data_dir: str, scale: bool = True) -> DataFrame:
     clean = FeatureFrames.load(spark, data_dir).cleaned.kept
     points, _ = CL.cluster_points(clean, scale)
-    return points.persist(StorageLevel.MEMORY_AND_DISK)
+    return points
 
 
 def fit_gmm(points: DataFrame, config: MixtureConfig = MixtureConfig()) -> MX.Mixture:
@@ -69,7 +69,6 @@ def label_baskets_frame(clean: DataFrame, method: str = "gmm", scale: bool = Tru
         log.warning("unknown cluster method %r, using kmeans", method)
         method = "kmeans"
     points, _ = CL.cluster_points(clean, scale)
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
     if method == "gmm":
         model = fit_gmm(points, MixtureConfig(seed=seed))
         labels = MX.assign(points, CLUSTER_COLUMNS, model)
