@@ -128,7 +128,7 @@ def gmm_sweep(spark: SparkSession, data_dir: str, ks=range(4, 13), types=SWEEP_T
 
 def standardized_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled, _ = standardize_shoppers(shopper_features(spark, data_dir))
-    return scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    return scaled
 
 
 def fit_factors(scaled: DataFrame, k: int = 4, tol: float = 0.01, max_iter: int = 1000) -> FA.FactorModel:
