@@ -46,7 +46,8 @@ def test_plans_use_each_piece_once_and_pad_little(seed):
             used[k] += n * m
     assert (used == counts).all()
     if seed:
-        assert sequences * 128 <= 1.05 * (counts * np.arange(129)).sum()
+        # No packing has fewer sequences than the total length needs, or than there are pieces above half a window.
+        assert sequences <= 1.04 * max((counts * np.arange(129)).sum() / 128, counts[65:].sum())
 
 
 def test_least_squares_meets_its_optimality_conditions():
