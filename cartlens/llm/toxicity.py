@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -38,9 +37,9 @@ class ToxicityModel(NamedTuple):
         return self.bias + sum(self.weights[w] for w in sorted(found))
 
 
-def features(sentence: str) -> set[str]:
-    """The lower-cased words of a sentence, and the first four letters of longer ones, for inflected forms."""
-    words = set(_WORD.findall(sentence.lower()))
+def features(text: str) -> set[str]:
+    """The lower-cased words of a text, and the first four letters of longer ones, for inflected forms."""
+    words = set(_WORD.findall(text.lower()))
     return words | {w[:4] + "*" for w in words if len(w) > 4}
 
 
@@ -60,18 +59,22 @@ def fit(labelled: list[tuple[str, int]], steps: int = 200, min_toxic: int = 3, d
     positive = sum(label for _, label in labelled)
     if not 0 < positive < len(labelled):
         return ToxicityModel(3.0 if positive else -7.0, {})
-    bags, owner = [], []
+    toxic: Counter = Counter()
+    for text, label in labelled:
+        if label:
+            toxic.update(features(text))
+    clean = Counter({w: 0 for w, n in toxic.items() if n >= min_toxic})
+    for text, label in labelled:
+        if not label:
+            clean.update(features(text) & clean.keys())
+    share = positive / len(labelled)
+    telling = sorted(w for w, n in clean.items() if toxic[w] > 2 * share * (toxic[w] + n))
+    index = {w: k for k, w in enumerate(telling)}
+    rows, owner = [], []
     for i, (text, _) in enumerate(labelled):
         for a, b in sentences(text):
-            bags.append(features(text[a:b]))
+            rows.append([index[w] for w in features(text[a:b]) & index.keys()])
             owner.append(i)
-    seen: tuple[Counter, Counter] = (Counter(), Counter())
-    for i, own in groupby(range(len(bags)), key=owner.__getitem__):
-        seen[labelled[i][1] == 1].update(set().union(*(bags[k] for k in own)))
-    share = positive / len(labelled)
-    telling = [w for w, n in seen[1].items() if n >= min_toxic and n > 2 * share * (n + seen[0][w])]
-    index = {w: k for k, w in enumerate(sorted(telling))}
-    rows = [[index[w] for w in bag & index.keys()] for bag in bags]
     sizes = np.array([len(r) for r in rows])
     word = np.fromiter((k for r in rows for k in r), np.int64, int(sizes.sum()))
     sentence = np.repeat(np.arange(len(rows)), sizes)
