@@ -19,8 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.mllib.clustering import KMeans, KMeansModel
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +31,9 @@ from cartlens.operators.scaling import Standardizer, fit_standardizer
 
 log = logging.getLogger(__name__)
 
+# Rows on which k-means tries its starts, and the number of starts.
+START_ROWS, STARTS = 10_000, 10
+
 
 def cluster_points(clean_baskets: DataFrame, scale: bool = True, columns: Sequence[str] = CLUSTER_COLUMNS):
     """``order_id`` and the twelve inputs as doubles, z-scored when ``scale``.
@@ -67,18 +69,52 @@ def kmeans_fit(
     tol: float = 0.0,
     id_col: str = "order_id",
 ) -> KMeansResult:
-    """MLlib k-means (k-means|| start); labels 1..k are cluster indices plus one.
+    """Lloyd's k-means by MLlib from the best of several starts; labels 1..k are cluster indices plus one.
 
-    With ``tol = 0`` Lloyd steps run until no centre moves, so each label is
-    that of the nearest final centre, which is its cluster's mean.
+    With ``tol = 0`` steps run until no centre moves, so each label is that
+    of the nearest final centre, which is its cluster's mean. The start
+    depends on keys and values only, not on how the rows are partitioned.
     """
-    assembler = VectorAssembler(inputCols=list(columns), outputCol="_features")
-    data = assembler.transform(points.select(id_col, *columns))
-    model = KMeans(
-        k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features", predictionCol="_cluster"
-    ).fit(data)
-    labels = model.transform(data).select(id_col, (F.col("_cluster") + 1).cast("int").alias("label"))
-    return KMeansResult(labels, [list(map(float, c)) for c in model.clusterCenters()], model.summary.trainingCost, k)
+    rows = points.select(id_col, *columns)
+    start = KMeansModel(starting_centers(rows, columns, k, seed, id_col))
+    vectors = rows.select(*columns).rdd.map(list)
+    model = KMeans.train(vectors, len(start.clusterCenters), maxIterations=max_iter, epsilon=tol, initialModel=start)
+    centers = [list(map(float, c)) for c in model.clusterCenters]
+    nearest = F.array_min(F.array(*(
+        F.struct(sum((F.pow(F.col(c) - F.lit(x), 2) for c, x in zip(columns, center)), F.lit(0.0)).alias("d"), F.lit(j).alias("label"))
+        for j, center in enumerate(centers, 1)
+    )))
+    scored = rows.select(id_col, nearest.alias("nearest"))
+    cost = scored.agg(F.sum("nearest.d")).first()[0]
+    return KMeansResult(scored.select(id_col, F.col("nearest.label").alias("label")), centers, float(cost or 0.0), k)
+
+
+def starting_centers(rows: DataFrame, columns: Sequence[str], k: int, seed: int, id_col: str) -> list:
+    """The cheapest of ``STARTS`` k-means++ runs on ``START_ROWS`` rows at most, chosen by a hash of the key."""
+    sample = rows.orderBy(F.xxhash64(F.lit(seed), F.col(id_col)), id_col).limit(START_ROWS).select(*columns)
+    x = np.unique(np.array(sample.collect(), dtype=np.float64).reshape(-1, len(columns)), axis=0, return_counts=True)
+    x, weight = x
+    rng = np.random.default_rng(seed)
+    best = (math.inf, x[:0])
+    for _ in range(STARTS if len(x) else 0):
+        centers = x[rng.choice(len(x), 1, p=weight / weight.sum())]
+        near = ((x - centers[0]) ** 2).sum(axis=1)
+        while len(centers) < min(k, len(x)):
+            centers = np.vstack([centers, x[rng.choice(len(x), p=weight * near / (weight @ near))]])
+            near = np.minimum(near, ((x - centers[-1]) ** 2).sum(axis=1))
+        for _ in range(50):
+            distance = (x**2).sum(axis=1)[:, None] - 2 * x @ centers.T + (centers**2).sum(axis=1)
+            own = distance.argmin(axis=1)
+            total = np.bincount(own, weight, len(centers))
+            moved = np.column_stack([np.bincount(own, weight * c, len(centers)) for c in x.T]) / np.maximum(total, 1)[:, None]
+            moved = np.where(total[:, None] > 0, moved, centers)
+            if np.allclose(moved, centers, atol=1e-9):
+                break
+            centers = moved
+        cost = weight @ distance.min(axis=1)
+        if cost < best[0]:
+            best = (cost, centers)
+    return list(best[1])
 
 
 def calinski_harabasz(points: DataFrame, columns: Sequence[str] = CLUSTER_COLUMNS, label: str = "label") -> DataFrame:

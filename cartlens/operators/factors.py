@@ -99,11 +99,13 @@ class FactorModel:
 def fit_factor_analysis(cov: np.ndarray, n: float, k: int, tol: float = 0.01, max_iter: int = 1000) -> FactorModel:
     """Maximum-likelihood factor analysis of a covariance matrix, from unit noise.
 
-    Each step takes the top ``k`` eigenpairs of ``psi^-1/2 S psi^-1/2``, sets
-    the loadings to ``sqrt(max(lambda - 1, 0)) u' psi^1/2`` and the noise to
-    ``max(diag S - column sums of squared loadings, 1e-12)``.  It stops when
-    the log-likelihood gains less than ``tol``.  Features without variance
-    are left out and get zero loadings.
+    For given noise ``psi`` the best loadings follow from the top ``k``
+    eigenpairs of ``psi^-1/2 S psi^-1/2``; the noise that fits them is the
+    rest of each variance, 1e-12 at least. Repeating the two steps climbs
+    slowly, so every other pair of steps is extrapolated along its course in
+    log noise, and kept if the likelihood is higher for it. It stops when ten
+    such rounds together gain less than a thousandth of ``tol``. Features without
+    variance are left out and get zero loadings.
     """
     d = cov.shape[0]
     var = np.diag(cov).copy()
@@ -117,24 +119,31 @@ def fit_factor_analysis(cov: np.ndarray, n: float, k: int, tol: float = 0.01, ma
     v = var[live]
     m = len(v)
     kk = min(k, m)
+
+    def fit(psi: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Log-likelihood and loadings for this noise, and the noise that fits the loadings."""
+        root = np.sqrt(psi)
+        vals, vecs = np.linalg.eigh(s / np.outer(root, root))
+        top, rest = np.maximum(vals[::-1][:kk], 1.0), vals[::-1][kk:]
+        lost = (vals[::-1][:kk] / top).sum() + rest.sum()
+        w = np.sqrt(top - 1.0)[:, None] * vecs[:, ::-1][:, :kk].T * root
+        ll = -0.5 * n * (m * LOG_2PI + np.log(top).sum() + lost + np.log(psi).sum())
+        return float(ll), w, np.maximum(v - (w**2).sum(axis=0), SMALL)
+
     psi = np.ones(m)
-    old = -np.inf
-    w = np.zeros((kk, m))
-    it = 0
-    ll = old
+    ll, w, after = fit(psi)
+    reached = [ll]
     for it in range(1, max_iter + 1):
-        sq = np.sqrt(psi) + SMALL
-        scaled = s / np.outer(sq, sq)
-        vals, vecs = np.linalg.eigh(scaled)
-        order = np.argsort(vals)[::-1]
-        vals, vecs = vals[order], vecs[:, order]
-        top, rest = vals[:kk], vals[kk:]
-        w = (np.sqrt(np.maximum(top - 1.0, 0.0))[:, None] * vecs[:, :kk].T) * sq[None, :]
-        ll = -0.5 * n * (m * LOG_2PI + kk + np.sum(np.log(np.maximum(top, SMALL))) + rest.sum() + np.sum(np.log(psi)))
-        if ll - old < tol:
+        _, _, second = fit(after)
+        first_move = np.log(after / psi)
+        bend = np.log(second / after) - first_move
+        far = max(1.0, float(np.linalg.norm(first_move) / max(np.linalg.norm(bend), 1e-300)))
+        ahead = np.exp(np.clip(np.log(psi) + 2 * far * first_move + far**2 * bend, np.log(SMALL), np.log(v)))
+        best = max(((fit(p), p) for p in (second, ahead)), key=lambda found: found[0][0])
+        (ll, w, after), psi = best
+        reached.append(ll)
+        if len(reached) > 10 and ll - reached[-11] < tol / 1000:
             break
-        old = ll
-        psi = np.maximum(v - (w**2).sum(axis=0), SMALL)
     loadings[:kk, live] = w
     noise[live] = psi
     # Make each factor's largest absolute loading positive.

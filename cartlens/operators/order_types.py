@@ -65,7 +65,8 @@ def centroid_zscores(profiles: DataFrame, columns=PROFILE_SHARES) -> DataFrame:
     by_feature = Window.partitionBy("feature")
     mean = F.avg("value").over(by_feature)
     std = F.stddev_pop("value").over(by_feature)
-    z = F.when(std > 0, (F.col("value") - mean) / std).otherwise(F.lit(0.0))
+    varies = F.max("value").over(by_feature) > F.min("value").over(by_feature)
+    z = F.when(varies, (F.col("value") - mean) / std).otherwise(F.lit(0.0))
     return long.select("feature", F.col("label").cast("int").alias("label"), z.alias("z"))
 
 
@@ -89,6 +90,11 @@ def apply_descriptions(order_types: DataFrame, descriptions: DataFrame) -> DataF
     unknown = [r["label"] for r in latest.join(order_types.select("label"), "label", "left_anti").collect()]
     if unknown:
         raise UnknownLabel(f"descriptions name labels without an order type: {sorted(unknown)}")
+    return with_descriptions(order_types, latest)
+
+
+def with_descriptions(order_types: DataFrame, latest: DataFrame) -> DataFrame:
+    """Order types with ``desc`` from ``(label, desc)`` where listed; texts of unknown labels are ignored."""
     old = order_types if "desc" in order_types.columns else order_types.withColumn(
         "desc", F.lit(None).cast("string")
     )

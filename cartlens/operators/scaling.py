@@ -58,6 +58,11 @@ class Standardizer:
         )
 
 
+def spread(x):
+    """Population deviation, exactly 0 for equal values, where merged partial sums leave rounding noise."""
+    return F.when(F.min(x) == F.max(x), F.lit(0.0)).otherwise(F.stddev_pop(x))
+
+
 def fit_standardizer(df: DataFrame, columns: Sequence[str], fill_null: float | None = None) -> Standardizer:
     """Fit means and population deviations of ``columns`` in one aggregate pass."""
     aggs = []
@@ -65,7 +70,7 @@ def fit_standardizer(df: DataFrame, columns: Sequence[str], fill_null: float | N
         x = F.col(c).cast("double")
         if fill_null is not None:
             x = F.coalesce(x, F.lit(float(fill_null)))
-        aggs += [F.avg(x).alias(f"m_{c}"), F.stddev_pop(x).alias(f"s_{c}")]
+        aggs += [F.avg(x).alias(f"m_{c}"), spread(x).alias(f"s_{c}")]
     row = df.agg(*aggs).first()
     return Standardizer(
         tuple(columns),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartlens.config import DIET_SHIFTS, FACTOR_NAMES, SHOPPER_FEATURES
 from cartlens.functions.expressions import argmax_label, is_missing
-from cartlens.operators.scaling import max_abs_value
+from cartlens.operators.scaling import max_abs_value, spread
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +80,7 @@ def upload_statistics(uploads: DataFrame, features: Sequence[str] = SHOPPER_FEAT
         F.max("_max_abs").alias("max_abs"),
     ]
     for c in features:
-        aggs += [F.avg(c).alias(f"mean_{c}"), F.stddev_pop(c).alias(f"std_{c}")]
+        aggs += [F.avg(c).alias(f"mean_{c}"), spread(F.col(c)).alias(f"std_{c}")]
     return rows.groupBy("upload_id").agg(*aggs)
 
 

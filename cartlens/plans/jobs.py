@@ -155,13 +155,11 @@ def train_next_order_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_training_job(spark, features.shoppers, run_dir(spark, "training")).metrics
 
 
-def write_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the split shoppers with labels and class weights under one run stamp."""
-    features = run_feature_job(spark, data_dir, run_dir(spark, "features"))
-    rows, _ = prepare_split(features.shoppers, ModelConfig(), None)
-    folder = f"{run_dir(spark, 'splits')}"
+def stored_splits(shoppers: DataFrame, folder: str) -> DataFrame:
+    """Split labelled shoppers, store them with labels and class weights under one run stamp, and read them back."""
+    rows, _ = prepare_split(shoppers, ModelConfig(), None)
     stamp = FS.write_splits(rows, folder)
-    return FS.read_splits(spark, folder, stamp).select("user_id", "split", "label", "weight")
+    return FS.read_splits(shoppers.sparkSession, folder, stamp).select("user_id", "split", "label", "weight")
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +193,9 @@ def _family_report(spark: SparkSession, data_dir: str, family: str) -> DataFrame
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     model = TR.fit_classifier(train, family)
+    path = FS.model_path(run_dir(spark, "training"))
+    model.save(path)
+    log.info("saved the %s model to %s", family, path)
     return model.predict(test).select("user_id", "label", "prediction")
 
 
@@ -256,25 +257,6 @@ def tune_logistic(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFra
     return spark.createDataFrame([(c, a, c == best) for c, a in results], "c double, cv_accuracy double, chosen boolean")
 
 
-def tune_random_forest(spark: SparkSession, data_dir: str, draws: int = 50, folds: int = 3) -> DataFrame:
-    """Random search of forest settings with three-fold cross-validation."""
-    rows, _ = labelled_split(spark, data_dir)
-    train = SP.assign_folds(rows.where(F.col("split") == "train"), folds, "user_id", 903)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    settings = TR.forest_draws(draws, 903)
-    accs = TR.cross_validate_grid(train, "random_forest", [TR.forest_params(d) for d in settings], folds)
-    out = [
-        (d["numTrees"], d["maxDepth"], d["minSplit"], d["minInstancesPerNode"], d["bootstrap"], acc, i)
-        for i, (d, acc) in enumerate(zip(settings, accs))
-    ]
-    best = max(out, key=lambda r: (r[5], -r[6]))
-    TR.fit_classifier(train, "random_forest", params=TR.forest_params(TR.forest_draws(draws, 903)[best[6]]))
-    return spark.createDataFrame(
-        [(*r[:6], r[6] == best[6]) for r in out],
-        "n_trees int, max_depth int, min_split int, min_leaf int, bootstrap boolean, cv_accuracy double, chosen boolean",
-    )
-
-
 def score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch scoring job: validate, rescale when unscaled, predict and count per order type."""
     features = run_feature_job(spark, data_dir, run_dir(spark, "features"))

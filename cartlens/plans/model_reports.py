@@ -76,6 +76,10 @@ def label_baskets_frame(clean: DataFrame, method: str = "gmm", scale: bool = Tru
         model = CL.kmeans_fit(points, CLUSTER_COLUMNS, KMeansConfig().k, seed)
         labels = model.labels
     labels = labels.persist(StorageLevel.MEMORY_AND_DISK)
+    # A component may win no basket; the others then close ranks.
+    used = sorted(r["label"] for r in labels.select("label").distinct().collect())
+    if used != list(range(1, len(used) + 1)):
+        labels = labels.withColumn("label", F.array_position(F.array(*map(F.lit, used)), F.col("label")).cast("int"))
     scored = points.join(labels, "order_id")
     ch = CL.calinski_harabasz(scored).first()
     sizes = sorted((r["label"], r["n"]) for r in labels.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect())

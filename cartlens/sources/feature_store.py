@@ -21,7 +21,8 @@ RUN_LOG = "_runs"
 
 def new_stamp() -> str:
     """A sortable, unique run stamp."""
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+    seconds, rest = divmod(time.time_ns(), 1_000_000_000)
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> DataFrame:

@@ -37,7 +37,9 @@ def serving_rows(order_types: DataFrame) -> DataFrame:
         F.col("label").cast("int").alias("label"),
         *[F.col(c).cast("double").alias(c) for c in PROFILE_SHARES],
         *[F.col(c).cast("int").alias(c) for c in PROFILE_MODES],
-        F.substring(desc, 1, 240).alias("desc"),
+        F.when(F.char_length(desc) > 240, F.raise_error(F.lit("a description exceeds 240 characters")))
+        .otherwise(desc)
+        .alias("desc"),
     )
 
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 import logging
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,9 @@ class BatchLog:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.folder}/_batches")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def done(self, batch_id: int) -> bool:
