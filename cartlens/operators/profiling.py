@@ -156,3 +156,42 @@ def top_products_pivot(
     return wide.select(
         "department_id", "department", *[F.col(str(r)).alias(f"rank_{r}") for r in range(1, n + 1)]
     )
+
+
+def reorder_rates(departments: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines, reordered lines and their share for every department.
+
+    Lines are counted per product before they meet the catalogue, so a best seller is never
+    shuffled line by line. The share is over lines that are known to be reorders or not.
+    """
+    by_product = lines.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("reordered") == 1).alias("n_reordered"),
+        F.count("reordered").alias("n_known"),
+    )
+    sold = by_product.join(products.select("product_id", "department_id"), "product_id")
+    totals = sold.groupBy("department_id").agg(*(F.sum(c).alias(c) for c in ("n_lines", "n_reordered", "n_known")))
+    return departments.join(totals, "department_id", "left").select(
+        "department_id",
+        "department",
+        F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+        F.coalesce("n_reordered", F.lit(0)).alias("n_reordered"),
+        F.try_divide("n_reordered", "n_known").alias("reorder_rate"),
+    )
+
+
+def order_gap_profile(orders: DataFrame) -> DataFrame:
+    """Number, mean, range and quartiles of the days between each shopper's history orders.
+
+    ``orders`` has one row per order. Missing gaps don't count; without any, all but ``n_gaps`` is NULL.
+    """
+    days = F.col("days_since_prior_order").cast("double")
+    gap = F.when(~F.isnan(days), days)
+    quartiles = {"gap_p25": 0.25, "gap_median": 0.5, "gap_p75": 0.75}
+    return orders.where(F.col("eval_set") == "prior").groupBy("user_id").agg(
+        F.count(gap).alias("n_gaps"),
+        F.avg(gap).alias("gap_mean"),
+        F.min(gap).alias("gap_min"),
+        *(F.percentile(gap, q).alias(name) for name, q in quartiles.items()),
+        F.max(gap).alias("gap_max"),
+    )

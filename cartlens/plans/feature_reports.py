@@ -156,3 +156,13 @@ def column_types(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
     """Names and types of the order table's columns."""
     return R.column_types(frames(spark, data_dir).orders)
 
+
+def reorder_rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each department's sales are repeat purchases."""
+    f = frames(spark, data_dir)
+    return R.reorder_rates(f.tables.departments, f.tables.products, f.lines)
+
+
+def order_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regularly each shopper orders."""
+    return R.order_gap_profile(frames(spark, data_dir).orders)

@@ -12,12 +12,16 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens.config import FeatureConfig
 from cartlens.operators import baskets as B
 from cartlens.operators import products as P
 from cartlens.sources.tables import RawTables, load_tables
 
+# Flagged products of at most this many rows, about 100 bytes each, are broadcast to the lines.
+BROADCAST_PRODUCTS = 1_000_000
+
 
 class FeatureFrames:
     """Lines, orders, product flags, per-order totals and baskets of one input."""
@@ -49,7 +53,11 @@ class FeatureFrames:
 
     @cached_property
     def dimension(self) -> DataFrame:
-        return P.product_dimension(
+        """One flagged row per product, broadcast if the catalogue's row count allows it.
+
+        The planner overestimates this table after its joins, and would shuffle all lines by product.
+        """
+        flagged = P.product_dimension(
             self.tables.products,
             self.tables.aisles,
             self.tables.aisle_categories,
@@ -57,6 +65,7 @@ class FeatureFrames:
             self.config.top_n,
             self.config.categories,
         )
+        return F.broadcast(flagged) if self.tables.products.count() <= BROADCAST_PRODUCTS else flagged
 
     @cached_property
     def totals(self) -> DataFrame:

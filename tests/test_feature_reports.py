@@ -31,6 +31,8 @@ EXACT = [
     ("top_aisles", reports.top_aisles),
     ("preview_table", reports.preview_table),
     ("top_products_pivot", reports.top_products_pivot),
+    ("reorder_rate_by_department", reports.reorder_rate_by_department),
+    ("order_gap_profile", reports.order_gap_profile),
 ]
 
 
