@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.config import FACTOR_NAMES, SHOPPER_FEATURES, FeatureConfig, ModelConfig
+from cartlens.config import FACTOR_NAMES, PROFILE_MODES, PROFILE_SHARES, SHOPPER_FEATURES, FeatureConfig, ModelConfig
 from cartlens.operators import factors as FA
 from cartlens.operators import order_types as OT
 from cartlens.operators import scaling as SC
@@ -53,7 +53,8 @@ def run_feature_job(spark: SparkSession, data_dir: str, folder: str, config: Fea
     labelled, _ = label_baskets_frame(cleaned.kept, config.cluster_method, config.scale_clusters, config.seed)
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     order_types = OT.order_type_profiles(labelled)
-    shoppers = S.shopper_profiles(labelled, frames.totals)
+    # The scaler, the factor moments and the written table all read the shoppers.
+    shoppers = S.shopper_profiles(labelled, frames.totals).persist(StorageLevel.MEMORY_AND_DISK)
     scaled, _ = SC.standardize(shoppers, SHOPPER_FEATURES, fill_null=0.0)
     moments = FA.moments(scaled, SHOPPER_FEATURES)[None]
     model = FA.fit_factor_analysis(moments.covariance(), moments.n, len(FACTOR_NAMES))
@@ -67,6 +68,7 @@ def run_feature_job(spark: SparkSession, data_dir: str, folder: str, config: Fea
         "factor_loadings": FA.long_loadings(factors, SHOPPER_FEATURES),
     }
     written = FS.write_tables(spark, tables, folder, fmt)
+    shoppers.unpersist()
     labelled.unpersist()
     frames.unpersist()
     return FeatureOutputs(
@@ -126,8 +128,35 @@ def prepare_split(shoppers: DataFrame, config: ModelConfig, n_classes: int | Non
     return rows, scaler
 
 
-def run_training_job(spark: SparkSession, shoppers: DataFrame, folder: str, config: ModelConfig = ModelConfig()) -> TrainingOutputs:
-    """Scale, split, weight, fit, evaluate and store the next-order model."""
+def save_scaling(spark: SparkSession, scaler: SC.Standardizer, model_path: str, feature_run: str) -> None:
+    """Write a model's scaling statistics beside it. They come last, so a model with them is complete."""
+    table = scaler.table(spark).withColumn("feature_run", F.lit(feature_run))
+    table.write.mode("errorifexists").parquet(f"{model_path}-scaling")
+
+
+@dataclass
+class SavedModel:
+    """A next-order model read from a path, its scaling statistics and the feature run it was fitted on."""
+
+    model: TR.NextOrderClassifier
+    scaler: SC.Standardizer
+    feature_run: str
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SavedModel:
+        """Read a complete model; a missing part raises Spark's error for a path that doesn't exist."""
+        scaling = spark.read.parquet(f"{path}-scaling")
+        model = TR.NextOrderClassifier.load(path)
+        scaler = SC.Standardizer.from_table(scaling, model.features, fill_null=0.0)
+        return cls(model, scaler, scaling.first()["feature_run"])
+
+
+def run_training_job(spark: SparkSession, shoppers: DataFrame, folder: str, config: ModelConfig = ModelConfig(),
+                     feature_run: str = "") -> TrainingOutputs:
+    """Scale, split, weight, fit, evaluate and store the next-order model.
+
+    ``feature_run`` is the stamp of the run that made ``shoppers``; it is stored with the model.
+    """
     rows, scaler = prepare_split(shoppers, config, config.n_classes)
     stamp = FS.write_splits(rows, f"{folder}/splits")
     stored = FS.read_splits(spark, f"{folder}/splits", stamp)
@@ -137,7 +166,7 @@ def run_training_job(spark: SparkSession, shoppers: DataFrame, folder: str, conf
                               seed=config.seed, params=config.params)
     path = FS.model_path(folder)
     model.save(path)
-    scaler.table(spark).write.mode("errorifexists").parquet(f"{path}-scaling")
+    save_scaling(spark, scaler, path, feature_run)
     counts = {(r["label"], r["prediction"]): r["n"] for r in
               model.predict(test).groupBy("label", "prediction").count().withColumnRenamed("count", "n").collect()}
     scores = scores_from_counts(counts)
@@ -257,15 +286,58 @@ def tune_logistic(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFra
     return spark.createDataFrame([(c, a, c == best) for c, a in results], "c double, cv_accuracy double, chosen boolean")
 
 
-def score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch scoring job: validate, rescale when unscaled, predict and count per order type."""
-    features = run_feature_job(spark, data_dir, run_dir(spark, "features"))
-    trained = run_training_job(spark, features.shoppers, run_dir(spark, "training"))
-    uploads = load_table(spark, data_dir, "shopper_uploads").drop("label")
-    scored, rejected = SCO.score_batch(uploads, trained.model)
-    for r in rejected.collect():
+def train_and_save(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Build features and train on them; returns the folder of the features and the path of the model."""
+    folder = run_dir(spark, "features")
+    features = run_feature_job(spark, data_dir, folder)
+    run = FS.latest_run(spark, folder)
+    trained = run_training_job(spark, features.shoppers, run_dir(spark, "training"), feature_run=run)
+    return folder, trained.model_path
+
+
+def score_uploads_with(uploads: DataFrame, descriptions: DataFrame, model_path: str) -> DataFrame:
+    """The batch scoring job: check uploads, rescale unscaled ones, predict and count per order type.
+
+    Only the saved model is read; nothing is fitted. Rejected uploads are logged with the reason.
+    """
+    saved = SavedModel.load(uploads.sparkSession, model_path)
+    scored, rejected = SCO.score_batch(uploads, saved.model, saved.model.features)
+    for r in rejected.toLocalIterator():
         log.warning("rejected upload %s: %s", r["upload_id"], r["reason"])
     counts = SCO.upload_label_counts(scored, ModelConfig().n_classes)
-    desc = OT.latest_descriptions(load_table(spark, data_dir, "order_type_descriptions"))
-    return counts.join(F.broadcast(desc), "label", "left").select("upload_id", "label", "n", "total", "desc")
+    return counts.join(OT.latest_descriptions(descriptions), "label", "left").select(
+        "upload_id", "label", "n", "total", "desc"
+    )
+
 
+def score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a model, then score the uploaded shopper files with it."""
+    _, model_path = train_and_save(spark, data_dir)
+    uploads = load_table(spark, data_dir, "shopper_uploads").drop("label")
+    return score_uploads_with(uploads, load_table(spark, data_dir, "order_type_descriptions"), model_path)
+
+
+def score_scenarios_with(scenarios: DataFrame, descriptions: DataFrame, feature_folder: str, model_path: str) -> DataFrame:
+    """Order type of each what-if shopper by stored factors and a saved model, with the type's profile.
+
+    Raises ``ValueError`` if the model was not trained on the newest run in ``feature_folder``.
+    """
+    spark = scenarios.sparkSession
+    saved, run = SavedModel.load(spark, model_path), FS.latest_run(spark, feature_folder)
+    if saved.feature_run != run:
+        raise ValueError(f"the model was trained on feature run {saved.feature_run!r}, the factors are of {run!r}")
+    loadings = FS.read_table(spark, feature_folder, "factor_loadings", run=run)
+    order_types = FS.read_table(spark, feature_folder, "order_types", run=run)
+    shoppers = SCO.scenario_features(scenarios, SCO.loading_matrix(loadings))
+    labelled = saved.model.predict(shoppers, "label").select("scenario_id", "label")
+    known = OT.with_descriptions(order_types, OT.latest_descriptions(descriptions))
+    return OT.lookup_order_type(labelled, known)
+
+
+def score_scenarios_saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build features and a model, then predict what-if shoppers from the stored files."""
+    feature_folder, model_path = train_and_save(spark, data_dir)
+    scenarios, descriptions = (load_table(spark, data_dir, t) for t in ("scenarios", "order_type_descriptions"))
+    return score_scenarios_with(scenarios, descriptions, feature_folder, model_path).select(
+        "scenario_id", "label", *PROFILE_SHARES, *PROFILE_MODES, "desc"
+    )

@@ -152,13 +152,13 @@ def current_upload_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_uploads_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed version of the batch scoring job; the final counts equal the batch job's."""
-    from cartlens.plans.jobs import run_feature_job, run_training_job
+    from cartlens.plans.jobs import SavedModel, train_and_save
 
-    features = run_feature_job(spark, data_dir, run_dir(spark, "features"))
-    trained = run_training_job(spark, features.shoppers, run_dir(spark, "training"))
+    _, model_path = train_and_save(spark, data_dir)
+    model = SavedModel.load(spark, model_path).model
     folder = run_dir(spark, "upload-stream")
     # A brace pattern lets the file stream source watch a single file.
-    run_upload_scoring(spark, f"{data_dir.rstrip('/')}/{{shopper_uploads}}.parquet", trained.model, folder,
+    run_upload_scoring(spark, f"{data_dir.rstrip('/')}/{{shopper_uploads}}.parquet", model, folder,
                        ModelConfig().n_classes)
     desc = OT.latest_descriptions(load_table(spark, data_dir, "order_type_descriptions"))
     return current_upload_counts(spark, folder).join(F.broadcast(desc), "label", "left").select(

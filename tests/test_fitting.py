@@ -50,7 +50,7 @@ def test_every_family_beats_the_commonest_label(spark, family, tmp_path):
     data = spark.createDataFrame(rows, "x double, y double, label int, weight double")
     model = training.fit_classifier(data, family, ["x", "y"], params={"maxIter": 20} if family == "gradient_boosting" else None)
     model.save(str(tmp_path / "model"))
-    again = training.NextOrderClassifier.load(str(tmp_path / "model"), ["x", "y"])
+    again = training.NextOrderClassifier.load(str(tmp_path / "model"))
     found = again.predict(data).select("label", "prediction").collect()
     assert sum(r["label"] == r["prediction"] for r in found) > 200
     assert found == model.predict(data).select("label", "prediction").collect()
