@@ -62,7 +62,7 @@ def enrich_lines(
     return (
         lines.join(orders, "order_id", "left")
         .join(products, "product_id", "left")
-        .join(F.broadcast(aisles), "aisle_id", "left")
+        .join(aisles, "aisle_id", "left")
         .select(
             "order_id",
             "product_id",

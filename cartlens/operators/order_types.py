@@ -100,7 +100,7 @@ def with_descriptions(order_types: DataFrame, latest: DataFrame) -> DataFrame:
     )
     new = latest.select("label", F.col("desc").alias("new_desc"), F.lit(True).alias("listed"))
     return (
-        old.join(F.broadcast(new), "label", "left")
+        old.join(new, "label", "left")
         .withColumn("desc", F.when(F.col("listed"), F.col("new_desc")).otherwise(F.col("desc")))
         .drop("new_desc", "listed")
     )
@@ -109,11 +109,11 @@ def with_descriptions(order_types: DataFrame, latest: DataFrame) -> DataFrame:
 def lookup_order_type(rows: DataFrame, order_types: DataFrame, label_col: str = "label") -> DataFrame:
     """Rows with the profile and description of their label; unknown labels give NULLs.
 
-    The order-type table has one row per label, so it is broadcast.
+    The order-type table has one row per label.
     """
     types = order_types.withColumnRenamed("label", label_col)
     extra = [c for c in types.columns if c != label_col and c not in rows.columns]
-    return rows.join(F.broadcast(types), label_col, "left").select(*rows.columns, *extra)
+    return rows.join(types, label_col, "left").select(*rows.columns, *extra)
 
 
 def order_type_summary(order_types: DataFrame) -> DataFrame:
@@ -135,11 +135,11 @@ def order_type_forecast(spark, predictions: DataFrame, descriptions: DataFrame,
         F.count(F.lit(1)).alias("n")
     )
     grid = spark.range(1, k + 1).select(F.col("id").cast("int").alias("label"))
-    filled = grid.join(F.broadcast(counts), "label", "left").withColumn(
+    filled = grid.join(counts, "label", "left").withColumn(
         "n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     )
     # k rows, so the window over all of them is small.
     total = F.sum("n").over(Window.partitionBy())
-    return filled.join(F.broadcast(latest_descriptions(descriptions)), "label", "left").select(
+    return filled.join(latest_descriptions(descriptions), "label", "left").select(
         "label", "n", "desc", total.cast("bigint").alias("total")
     )

@@ -76,7 +76,7 @@ def flag_popular(products: DataFrame, top: DataFrame) -> DataFrame:
     never multiplied.
     """
     names = popular_names(products, top).withColumn("popular", F.lit(1))
-    return products.join(F.broadcast(names), "product_name", "left").select(
+    return products.join(names, "product_name", "left").select(
         "product_id", F.coalesce(F.col("popular"), F.lit(0)).alias("popular")
     )
 
@@ -95,7 +95,7 @@ def flag_aisle_categories(
     case and blanks count.  Map rows naming no aisle are ignored and repeated
     rows change nothing.  Both tables are fixed-size dimensions.
     """
-    matched = aisles.join(F.broadcast(category_map.distinct()), "aisle", "left")
+    matched = aisles.join(category_map.distinct(), "aisle", "left")
     return matched.groupBy("aisle_id").agg(
         *[
             F.coalesce(F.max((F.col("category") == F.lit(c)).cast("int")), F.lit(0)).alias(c)
@@ -111,7 +111,7 @@ def flag_grocery_departments(
     listed = departments.where(F.col("department").isin(list(names))).select(
         "department_id", F.lit(1).alias("grocery")
     )
-    return products.join(F.broadcast(listed), "department_id", "left").select(
+    return products.join(listed, "department_id", "left").select(
         "product_id", "department_id", F.coalesce(F.col("grocery"), F.lit(0)).alias("grocery")
     )
 
@@ -134,8 +134,8 @@ def product_dimension(
     aisle_flags = flag_aisle_categories(aisles, category_map, categories)
     return (
         products.select("product_id", "product_name", "aisle_id", "department_id")
-        .join(F.broadcast(names), "product_name", "left")
+        .join(names, "product_name", "left")
         .withColumn("popular", F.coalesce(F.col("popular"), F.lit(0)))
         .withColumn("organic", organic_flag("product_name"))
-        .join(F.broadcast(aisle_flags), "aisle_id", "left")
+        .join(aisle_flags, "aisle_id", "left")
     )

@@ -104,7 +104,7 @@ def order_size_histogram(spark: SparkSession, sizes: DataFrame, bins: int = 20)
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     b = F.col("bin")
     return (
-        grid.join(F.broadcast(counts), "bin", "left")
+        grid.join(counts, "bin", "left")
         .select(
             "bin",
             edge(b).alias("bin_lo"),
@@ -119,16 +119,14 @@ def top_aisles(products: DataFrame, aisles: DataFrame, lines: DataFrame, n: int
     per_product = line_counts_by_product(lines)
     per_aisle = (
         per_product.join(products.select("product_id", "aisle_id"), "product_id")
-        .join(F.broadcast(aisles), "aisle_id")
+        .join(aisles, "aisle_id")
         .groupBy("aisle")
         .agg(F.sum("n_orders").alias("n"))
     )
-    # Aisles are a fixed-size dimension, so one ordered window over them is small.
-    rank = F.row_number().over(Window.orderBy(F.desc("n"), F.asc("aisle")))
-    return (
-        per_aisle.withColumn("rank", rank)
-        .where(F.col("rank") <= n)
-        .select(F.col("rank").cast("int").alias("rank"), "aisle", F.col("n").cast("bigint").alias("n"))
+    # Only the n rows that are left meet in one window.
+    order = [F.desc("n"), F.asc("aisle")]
+    return per_aisle.orderBy(*order).limit(n).select(
+        F.row_number().over(Window.orderBy(*order)).alias("rank"), "aisle", F.col("n").cast("bigint").alias("n")
     )
 
 
@@ -148,7 +146,7 @@ def top_products_pivot(
 ) -> DataFrame:
     """Department by rank table of the top product names, NULL past a short list."""
     named = top.join(products.select("product_id", "product_name"), "product_id").join(
-        F.broadcast(departments), "department_id", "left"
+        departments, "department_id", "left"
     )
     wide = named.groupBy("department_id", "department").pivot("rank", list(range(1, n + 1))).agg(
         F.first("product_name")
