@@ -3,6 +3,7 @@
 Each iteration is one pass over the points: every Arrow batch computes, per
 component, the summed responsibility and the first and second moments of
 its rows plus their log-likelihood, and a grouped sum adds the batches up.
+Several mixtures are fitted together, all in the same pass.
 Only these k x d x d numbers reach the driver, which updates the weights,
 means and covariances (full, tied, diagonal or spherical).  The points are
 read, never moved between tasks.
@@ -16,18 +17,21 @@ Components are numbered by weight, largest first, then by mean.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
 COVARIANCE_TYPES = ("full", "tied", "diag", "spherical")
 ALIASES = {"diagonal": "diag"}
+# k-means starts of different sizes that run at once.
+START_PARALLELISM = 4
 LOG_2PI = float(np.log(2.0 * np.pi))
 
 
@@ -45,6 +49,7 @@ class Mixture:
     covariances: np.ndarray
     covariance_type: str = "full"
     log_likelihood: float = float("nan")
+    dispersion: float = float("nan")
     n: int = 0
     n_iter: int = 0
     converged: bool = False
@@ -82,6 +87,12 @@ class Mixture:
     def bic(self) -> float:
         return -2.0 * self.log_likelihood + self.n_parameters() * np.log(self.n)
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """A row for each component: its label, weight, mean and full covariance."""
+        parts = zip(self.weights.tolist(), self.means.tolist(), self.full_covariances().tolist(), strict=True)
+        rows = [(label, *part) for label, part in enumerate(parts, 1)]
+        return spark.createDataFrame(rows, "label int, weight double, mean array<double>, covariance array<array<double>>")
+
 
 def _log_prob(x: np.ndarray, weights, means, chol, logdet) -> np.ndarray:
     """Log of weight times density, per row and component."""
@@ -101,56 +112,74 @@ def _factor(covs: np.ndarray):
     return chol, logdet
 
 
-def _moments_pass(points: DataFrame, columns: Sequence[str], k: int, params=None, label: str | None = None):
-    """Summed responsibilities, moments and log-likelihood over all points.
+# Rows (the columns, then a label if asked for) to responsibilities and summed log-likelihood.
+Respond = Callable[[np.ndarray], tuple[np.ndarray, float]]
 
-    With ``params`` (weights, means, full covariances) the responsibilities
-    are posteriors; with ``label`` they are the one-hot labels 0..k-1.
-    """
+
+def _one_hot(own: np.ndarray, k: int) -> np.ndarray:
+    resp = np.zeros((len(own), k))
+    resp[np.arange(len(own)), own] = 1.0
+    return resp
+
+
+def _posteriors(mix: Mixture, hard: bool = False) -> Respond:
+    """Posterior responsibilities; with ``hard``, each row wholly belongs to its likeliest component."""
+    weights, means = mix.weights, mix.means
+    chol, logdet = _factor(mix.full_covariances())
+
+    def respond(x):
+        lp = _log_prob(x, weights, means, chol, logdet)
+        top = lp.max(axis=1, keepdims=True)
+        lse = top[:, 0] + np.log(np.exp(lp - top).sum(axis=1))
+        return _one_hot(lp.argmax(axis=1), len(weights)) if hard else np.exp(lp - lse[:, None]), lse.sum()
+
+    return respond
+
+
+def _nearest(centers: np.ndarray, k: int) -> Respond:
+    """Each row wholly belongs to its nearest centre."""
+
+    def respond(x):
+        distance = np.column_stack([((x - c) ** 2).sum(axis=1) for c in centers])
+        return _one_hot(distance.argmin(axis=1), k), 0.0
+
+    return respond
+
+
+def _moments_pass(points: DataFrame, columns: Sequence[str], models: Sequence[tuple[int, Respond]], label: str | None = None):
+    """Log-likelihood, summed responsibilities and moments of all points, for each model (its size and ``Respond``)."""
     d = len(columns)
-    cols = list(columns)
-    if params is not None:
-        weights, means, covs = params
-        chol, logdet = _factor(covs)
+    cols = [*columns, *([label] if label else [])]
+    ends = np.cumsum([1 + k + k * d + k * d * d for k, _ in models])
 
     def stats(batches):
-        total = np.zeros(1 + k + k * d + k * d * d)
+        total = np.zeros(ends[-1])
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = pdf[cols].to_numpy(dtype=np.float64)
-            if params is not None:
-                lp = _log_prob(x, weights, means, chol, logdet)
-                top = lp.max(axis=1, keepdims=True)
-                lse = top[:, 0] + np.log(np.exp(lp - top).sum(axis=1))
-                resp = np.exp(lp - lse[:, None])
-                ll = lse.sum()
-            else:
-                resp = np.zeros((len(x), k))
-                resp[np.arange(len(x)), pdf[label].to_numpy(dtype=np.int64)] = 1.0
-                ll = 0.0
-            nk = resp.sum(axis=0)
-            sk = resp.T @ x
-            qk = np.stack([(x * resp[:, j : j + 1]).T @ x for j in range(k)])
-            total += np.concatenate([[ll], nk, sk.ravel(), qk.ravel()])
+            rows = pdf[cols].to_numpy(dtype=np.float64)
+            x, parts = rows[:, :d], []
+            for k, respond in models:
+                resp, ll = respond(rows)
+                qk = [(x * resp[:, j : j + 1]).T @ x for j in range(k)]
+                parts += [[ll], resp.sum(axis=0), (resp.T @ x).ravel(), np.ravel(qk)]
+            total += np.concatenate(parts)
         yield pd.DataFrame({"pos": np.arange(len(total), dtype=np.int32), "value": total})
 
-    select = cols + ([label] if label else [])
     summed = (
-        points.select(*select)
+        points.select(*cols)
         .mapInPandas(stats, "pos int, value double")
         .groupBy("pos")
         .agg(F.sum("value").alias("value"))
-        .collect()
+        .toPandas()
     )
-    vec = np.zeros(1 + k + k * d + k * d * d)
-    for r in summed:
-        vec[r["pos"]] = r["value"]
-    ll = vec[0]
-    nk = vec[1 : 1 + k]
-    sk = vec[1 + k : 1 + k + k * d].reshape(k, d)
-    qk = vec[1 + k + k * d :].reshape(k, d, d)
-    return ll, nk, sk, qk
+    total = np.zeros(ends[-1])
+    total[summed["pos"]] = summed["value"]
+    out = []
+    for (k, _), v in zip(models, np.split(total, ends[:-1]), strict=True):
+        ll, nk, sk, qk = np.split(v, np.cumsum([1, k, k * d]))
+        out.append((float(ll[0]), nk, sk.reshape(k, d), qk.reshape(k, d, d)))
+    return out
 
 
 def _m_step(nk, sk, qk, covariance_type: str, reg: float):
@@ -185,7 +214,9 @@ def mixture_from_labels(
     filled in by one more pass.
     """
     covariance_type = covariance_type_name(covariance_type)
-    _, nk, sk, qk = _moments_pass(points, columns, k, label=label)
+    d = len(columns)
+    by_label = (k, lambda rows: (_one_hot(rows[:, d].astype(np.int64), k), 0.0))
+    _, nk, sk, qk = _moments_pass(points, columns, [by_label], label)[0]
     weights, means, covs = _m_step(nk, sk, qk, covariance_type, reg_covar)
     mix = Mixture(weights, means, covs, covariance_type, n=int(round(nk.sum())))
     mix.log_likelihood = mixture_log_likelihood(points, columns, mix)
@@ -194,8 +225,7 @@ def mixture_from_labels(
 
 def mixture_log_likelihood(points: DataFrame, columns: Sequence[str], mix: Mixture) -> float:
     """Sum over the points of the log mixture density."""
-    ll, _, _, _ = _moments_pass(points, columns, mix.k, params=(mix.weights, mix.means, mix.full_covariances()))
-    return float(ll)
+    return _moments_pass(points, columns, [(mix.k, _posteriors(mix))])[0][0]
 
 
 def _order_components(weights, means, covs, covariance_type):
@@ -206,52 +236,70 @@ def _order_components(weights, means, covs, covariance_type):
     return weights[order], means[order], covs[order]
 
 
-def fit_mixture(
+def dispersion_score(nk: np.ndarray, sk: np.ndarray, qk: np.ndarray) -> float:
+    """Calinski-Harabasz score of hard labels from their counts, sums and second moments; 1 if undefined."""
+    used = nk > 0
+    k, n = int(used.sum()), nk.sum()
+    explained = (sk[used] ** 2).sum(axis=1) @ (1 / nk[used])
+    within = np.trace(qk, axis1=1, axis2=2).sum() - explained
+    between = explained - (sk.sum(axis=0) ** 2).sum() / max(n, 1)
+    return float(between / (k - 1) / (within / (n - k))) if k > 1 and within > 0 else 1.0
+
+
+def fit_mixtures(
     points: DataFrame,
     columns: Sequence[str],
-    k: int = 6,
-    covariance_type: str = "full",
+    settings: Sequence[tuple[int, str]],
     seed: int = 903,
     reg_covar: float = 1e-6,
     tol: float = 1e-3,
     max_iter: int = 100,
-    init_labels: DataFrame | None = None,
     id_col: str = "order_id",
-) -> Mixture:
-    """Fit a ``k``-component mixture by EM; ``points`` should be persisted by the caller.
+) -> list[Mixture]:
+    """Fit a mixture for each setting (components, covariance type) by EM, all in the same passes.
 
-    ``init_labels`` (``id_col, label`` with labels 1..k) sets the start; by
-    default a seeded k-means provides it.
+    ``points`` should be persisted by the caller. Mixtures of one size share the start, the clusters
+    of a seeded k-means. Each stops by itself. ``dispersion`` is the Calinski-Harabasz score of the
+    hard labels.
     """
     from cartlens.operators.clustering import kmeans_fit
 
-    covariance_type = covariance_type_name(covariance_type)
-    if init_labels is None:
-        init_labels = kmeans_fit(points, columns, k, seed, id_col=id_col).labels
-    start = points.join(init_labels.select(id_col, (F.col("label") - 1).alias("_init")), id_col)
-    _, nk, sk, qk = _moments_pass(start, columns, k, label="_init")
-    weights, means, covs = _m_step(nk, sk, qk, covariance_type, reg_covar)
-    n = nk.sum()
-    history = []
-    converged = False
-    previous = -np.inf
-    it = 0
+    settings = [(k, covariance_type_name(t)) for k, t in settings]
+    sizes = sorted({k for k, _ in settings})
+    with ThreadPoolExecutor(max_workers=START_PARALLELISM) as pool:
+        starts = list(pool.map(lambda k: np.array(kmeans_fit(points, columns, k, seed, id_col=id_col).centers), sizes))
+    found = _moments_pass(points, columns, [(k, _nearest(c, k)) for k, c in zip(sizes, starts, strict=True)])
+    start_of = {k: moments for k, (_, *moments) in zip(sizes, found, strict=True)}
+    mixtures = [
+        Mixture(*_m_step(*start_of[k], t, reg_covar), t, n=int(round(start_of[k][0].sum()))) for k, t in settings
+    ]
     for it in range(1, max_iter + 1):
-        full = Mixture(weights, means, covs, covariance_type).full_covariances()
-        ll, nk, sk, qk = _moments_pass(points, columns, k, params=(weights, means, full))
-        mean_ll = ll / n
-        history.append(mean_ll)
-        weights, means, covs = _m_step(nk, sk, qk, covariance_type, reg_covar)
-        if abs(mean_ll - previous) < tol:
-            converged = True
+        active = [m for m in mixtures if not m.converged]
+        if not active:
             break
-        previous = mean_ll
-    if not converged:
-        log.warning("mixture did not converge in %d iterations", max_iter)
-    weights, means, covs = _order_components(weights, means, covs, covariance_type)
-    mix = Mixture(weights, means, covs, covariance_type, n=int(round(n)), n_iter=it, converged=converged, history=history)
-    mix.log_likelihood = mixture_log_likelihood(points, columns, mix)
-    return mix
+        passed = _moments_pass(points, columns, [(m.k, _posteriors(m)) for m in active])
+        for mix, (ll, *moments) in zip(active, passed, strict=True):
+            mean_ll = ll / moments[0].sum()
+            mix.converged = bool(mix.history) and abs(mean_ll - mix.history[-1]) < tol
+            mix.history.append(mean_ll)
+            mix.n_iter = it
+            mix.weights, mix.means, mix.covariances = _m_step(*moments, mix.covariance_type, reg_covar)
+    for mix in mixtures:
+        if not mix.converged:
+            log.warning("%s mixture of %d did not converge in %d iterations", mix.covariance_type, mix.k, max_iter)
+        ordered = _order_components(mix.weights, mix.means, mix.covariances, mix.covariance_type)
+        mix.weights, mix.means, mix.covariances = ordered
+    passed = _moments_pass(points, columns, [(m.k, _posteriors(m, hard=True)) for m in mixtures])
+    for mix, (ll, *moments) in zip(mixtures, passed, strict=True):
+        mix.log_likelihood, mix.dispersion = ll, dispersion_score(*moments)
+    return mixtures
+
+
+def fit_mixture(
+    points: DataFrame, columns: Sequence[str], k: int = 6, covariance_type: str = "full", *args, **kwargs
+) -> Mixture:
+    """Fit one mixture; further arguments as for ``fit_mixtures``."""
+    return fit_mixtures(points, columns, [(k, covariance_type)], *args, **kwargs)[0]
 
 
 def assign(points: DataFrame, columns: Sequence[str], mix: Mixture, id_col: str = "order_id") -> DataFrame:

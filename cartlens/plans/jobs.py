@@ -275,14 +275,16 @@ def compare_models(spark: SparkSession, data_dir: str, families=TR.FAMILIES) ->
 
 
 def tune_logistic(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Five-fold choice of the logistic model's inverse regularization strength."""
+    """Five-fold choice of the logistic model's inverse regularization strength; the chosen model is saved."""
     rows, _ = labelled_split(spark, data_dir)
     train = SP.assign_folds(rows.where(F.col("split") == "train"), folds, "user_id", 903)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     grid = TR.logistic_grid()
     results = list(zip(grid, TR.cross_validate_grid(train, "logistic", [{"C": c} for c in grid], folds)))
     best = max(results, key=lambda r: (r[1], -r[0]))[0]
-    TR.fit_classifier(train, "logistic", params={"C": best})
+    path = FS.model_path(run_dir(spark, "training"))
+    TR.fit_classifier(train, "logistic", params={"C": best}).save(path)
+    log.info("chosen C = %g, model saved to %s", best, path)
     return spark.createDataFrame([(c, a, c == best) for c, a in results], "c double, cv_accuracy double, chosen boolean")
 
 

@@ -19,6 +19,7 @@ from cartlens.operators import mixture as MX
 from cartlens.operators.splits import assign_folds
 from cartlens.plans.frames import FeatureFrames
 from cartlens.plans.shopper_reports import shopper_features, standardize_shoppers
+from cartlens.session import run_dir
 
 log = logging.getLogger(__name__)
 
@@ -94,7 +95,7 @@ def label_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str, ks=range(4, 13), seed: int = 903) -> DataFrame:
-    """Silhouette and Calinski-Harabasz of k-means for each k; the best silhouette is chosen and refit."""
+    """Silhouette and Calinski-Harabasz of k-means for each k; the best silhouette is chosen, refit and saved."""
     points = clustering_points(spark, data_dir)
     rows = []
     for k in ks:
@@ -106,7 +107,9 @@ def kmeans_sweep(spark: SparkSession, data_dir: str, ks=range(4, 13), seed: int
         rows.append((int(k), float(sil), float(ch)))
     best = max(rows, key=lambda r: (r[1], -r[0]))[0]
     kept = CL.kmeans_fit(points, CLUSTER_COLUMNS, best, seed)
-    log.info("chosen k = %d, refit cost %.6f", best, kept.cost)
+    path = run_dir(spark, "clusterings")
+    kept.labels.write.parquet(path)
+    log.info("chosen k = %d, refit cost %.6f, labels saved to %s", best, kept.cost, path)
     out = [(k, s, c, k == best) for k, s, c in rows]
     return spark.createDataFrame(out, "k int, silhouette double, calinski_harabasz double, chosen boolean")
 
@@ -115,18 +118,16 @@ SWEEP_TYPES = ("full", "tied", "diagonal", "spherical")
 
 
 def gmm_sweep(spark: SparkSession, data_dir: str, ks=range(4, 13), types=SWEEP_TYPES, seed: int = 903) -> DataFrame:
-    """BIC and Calinski-Harabasz of every mixture size and covariance type; the lowest BIC is refit."""
+    """BIC and Calinski-Harabasz of every mixture size and covariance type; the lowest BIC is refit and saved."""
     points = clustering_points(spark, data_dir)
-    rows = []
-    for t, cov in enumerate(types):
-        for k in ks:
-            mix = fit_gmm(points, MixtureConfig(n_components=k, covariance_type=cov, seed=seed))
-            labels = MX.assign(points, CLUSTER_COLUMNS, mix)
-            ch = CL.calinski_harabasz(points.join(labels, "order_id")).first()["score"]
-            rows.append((cov, int(k), float(mix.bic()), float(ch), t))
-    best = min(rows, key=lambda r: (r[2], r[1], r[4]))
-    fit_gmm(points, MixtureConfig(n_components=best[1], covariance_type=best[0], seed=seed))
-    out = [(c, k, b, h, (c, k) == (best[0], best[1])) for c, k, b, h, _ in rows]
+    settings = [(k, t) for t in types for k in ks]
+    fits = MX.fit_mixtures(points, CLUSTER_COLUMNS, settings, seed)
+    rows = [(t, int(k), float(m.bic()), m.dispersion) for (k, t), m in zip(settings, fits, strict=True)]
+    best = min(rows, key=lambda r: (r[2], r[1], types.index(r[0])))[:2]
+    path = run_dir(spark, "mixtures")
+    fit_gmm(points, MixtureConfig(n_components=best[1], covariance_type=best[0], seed=seed)).table(spark).write.parquet(path)
+    log.info("chosen: %s covariance, %d components, saved to %s", *best, path)
+    out = [(*r, r[:2] == best) for r in rows]
     return spark.createDataFrame(out, "covariance_type string, k int, bic double, calinski_harabasz double, chosen boolean")
 
 

@@ -115,6 +115,19 @@ def test_mixture_em_recovers_separated_blobs(spark, blobs):
         assert len({assigned[i] for i in ids}) == 1
 
 
+def test_mixtures_fitted_together_equal_those_fitted_alone(spark, blobs):
+    pts, labels = blobs
+    df = points_frame(spark, pts, labels).persist()
+    settings = [(2, "full"), (3, "tied"), (3, "spherical")]
+    for setting, mix in zip(settings, MX.fit_mixtures(df, COLS, settings), strict=True):
+        alone = MX.fit_mixture(df, COLS, *setting)
+        assert np.allclose(mix.means, alone.means) and mix.n_iter == alone.n_iter
+        assert math.isclose(mix.log_likelihood, MX.mixture_log_likelihood(df, COLS, mix), rel_tol=1e-9)
+        found = df.drop("label").join(MX.assign(df, COLS, mix), "order_id")
+        assert math.isclose(mix.dispersion, CL.calinski_harabasz(found, COLS).first()["score"], rel_tol=1e-6)
+        assert mix.table(spark).count() == setting[0]
+
+
 def test_moments_match_numpy(spark, blobs):
     pts, labels = blobs
     m = FA.moments(points_frame(spark, pts, labels), COLS)[None]
