@@ -21,7 +21,7 @@ from cartlens.llm.simhash import merge
 
 DIMENSIONS = 3
 # Vectors of a block (a power of two), and those that are compared in one product.
-BLOCK_BITS, LEAF = 10, 128
+BLOCK_BITS, LEAF = 12, 128
 
 
 def _unit_vectors(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
@@ -121,9 +121,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     non-finite numbers link with nothing. Equal vectors are joined as one row, and count by number.
     """
     number = F.col("embedding")
+    # Single precision is kept until vectors are compared, as it halves what is shuffled.
+    kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
     sound = F.forall(number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     keys = [F.xxhash64(F.lit(i), "embedding") for i in range(2)]
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), "label").select(
+    rows = vectors.select("vec_id", F.col("embedding").cast(kind).alias("embedding"), "label").select(
         "vec_id",
         "embedding",
         F.when(
@@ -152,7 +154,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, leading.T)], ["label", "node", "copies", "vector", *names])
 
     projected = classes.select("label", "node", "copies", "vector").mapInArrow(
-        project, "label long, node long, copies long, vector array<double>, " + ", ".join(f"{n} double" for n in names)
+        project, f"label long, node long, copies long, vector {kind}, " + ", ".join(f"{n} double" for n in names)
     )
     order = ["label", *(F.floor(F.col(n) / (2 - 2 * cosine) ** 0.5) for n in names), "p0", "node"]
     sequence = written(

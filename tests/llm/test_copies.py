@@ -110,7 +110,8 @@ def test_fingerprints_add_up_and_follow_edits(spark):
     assert [r["near_next"] for r in fingerprints.fingerprint_edits(same, 2).collect()] == [1.0] * 3
 
 
-def test_vector_groups_equal_brute_force(spark):
+def test_vector_groups_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vector_join, "BLOCK_BITS", 5)
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 16))
     vectors = [(centres[i % 12] + rng.normal(size=16) * rng.choice([0.05, 0.2, 0.4])).astype(np.float32).tolist() for i in range(700)]
