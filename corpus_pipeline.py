@@ -38,8 +38,8 @@ def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Place all tokens in sequences of 2048; a row for each piece of a document."""
-    return pack_documents(documents, read_vocabulary())
+    """Place all tokens in sequences of 2048; a row for each piece of a document, with its token ids."""
+    return pack_documents(documents, read_vocabulary(), with_ids=True)
 
 
 STAGES = [
