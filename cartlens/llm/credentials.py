@@ -29,6 +29,11 @@ SINGLE = {
     "hex": (re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}"), 0, 32),
 }
 
+# A wrapped key goes on after a line break, real or written as \\n, with lines of its own.
+_BREAK = r"(?:\r?\n[ \t]*+|(?:\\r)?\\n)"
+_LINE_END = r"""(?=[ \t]*+(?:[\r\n]|\Z)|["'\\])"""
+_LAST_LINE = rf"""{_BREAK}(?:(?=[A-Za-z+/_-]*+[0-9=])[A-Za-z0-9+/_=-]{{1,19}}+{_LINE_END}|[A-Za-z0-9+/_=-]{{1,19}}+(?=["']|{_BREAK}-----END))"""
+
 # Parts that are weak evidence: an account name, an address, or a long mixed string.
 WEAK = {
     "identifier": re.compile(
@@ -39,7 +44,10 @@ WEAK = {
         r"""\b(?:[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{4,}|(?:host(?:name)?|endpoint|server)["']?\x20*[:=]\x20*["']?[\w.:/-]{4,})""",
         re.A | re.I,
     ),
-    "random": re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,200}(?![A-Za-z0-9+/_=-])"),
+    "random": re.compile(
+        r"(?:(?<![A-Za-z0-9+/_=-])(?!(?<=\\)n)|(?<=\\n))[A-Za-z0-9+/_=-]{20,}+"
+        rf"(?:{_BREAK}[A-Za-z0-9+/_=-]{{20,}}+{_LINE_END})*+(?:{_LAST_LINE})?+"
+    ),
 }
 
 KINDS = (*SINGLE, *WEAK)
@@ -54,8 +62,10 @@ ROLES = {
 # A weak part counts only if a part of one of these roles is near.
 COMPLEMENTS = {"secret": ("identifier", "endpoint"), "identifier": ("secret",), "endpoint": ("secret",)}
 
-# Parts belong together within one blank-line-separated section and this many code points.
+# Within a blank-line-separated section, parts belong together if they are in different fields of it,
+# or at most this many code points apart.
 REACH = 200
+FIELD = re.compile(r"""(?:^[ \t]*+(?:-[ \t]++)?|[{,;&?][ \t]*+)["']?[\w.-]++["']?[ \t]*+[:=](?!//)""", re.M)
 
 SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
@@ -91,25 +101,39 @@ def weak_parts(text: str, known: list[Span]) -> list[Span]:
 
 
 def linked_parts(text: str, known: list[Span], weak: list[Span], reach: int = REACH) -> list[Span]:
-    """The weak parts near a complementary part: an interval join by binary search.
+    """The weak parts with a complementary part in their section: an interval join by binary search.
 
-    Parts are keyed by role and section. With starts sorted and ends as a running maximum, one search
-    tells whether any part of a role lies within reach, so no pairs are listed.
+    Parts are keyed by section, role and the role that they can complement. With starts sorted and ends as a running maximum, one search tells whether any part
+    lies within reach, and the first and last field of a key whether one lies in another field; so no
+    pairs are listed.
     """
     breaks = [m.start() for m in re.finditer(r"\n[^\S\n]*\n", text)]
-    places: dict[tuple[str, int], list[Span]] = {}
-    for span in sorted([*known, *weak], key=lambda s: s.start):
-        places.setdefault((ROLES[span.kind], bisect_right(breaks, span.start)), []).append(span)
-    index = {
-        key: ([s.start for s in spans], list(accumulate((s.end for s in spans), max))) for key, spans in places.items()
-    }
+    fields = [m.start() for m in FIELD.finditer(text)]
 
-    def near(span: Span, role: str) -> bool:
-        starts, ends = index.get((role, bisect_right(breaks, span.start)), ((), ()))
+    def partners(span: Span) -> list[str]:
+        return [*COMPLEMENTS[ROLES[span.kind]]]
+
+    def place(span: Span) -> tuple[int, int]:
+        """Section and field; a part before the section's first field is in none, -1."""
+        section, field = bisect_right(breaks, span.start), bisect_right(fields, span.start) - 1
+        return section, field if field >= 0 and (not section or fields[field] > breaks[section - 1]) else -1
+
+    places: dict[tuple[str, str, int], list[Span]] = {}
+    for span in sorted([*known, *weak], key=lambda s: s.start):
+        for partner in partners(span):
+            places.setdefault((ROLES[span.kind], partner, place(span)[0]), []).append(span)
+    index = {}
+    for key, spans in places.items():
+        held = [f for s in spans if (f := place(s)[1]) >= 0]
+        index[key] = [s.start for s in spans], list(accumulate((s.end for s in spans), max)), {*held[:1], *held[-1:]}
+
+    def linked(span: Span, role: str) -> bool:
+        section, field = place(span)
+        starts, ends, held = index.get((role, ROLES[span.kind], section), ((), (), set()))
         before = bisect_right(starts, span.end + reach)
-        return before > 0 and ends[before - 1] >= span.start - reach
+        return (before > 0 and ends[before - 1] >= span.start - reach) or (field >= 0 and bool(held - {field}))
 
-    return [s for s in weak if any(near(s, role) for role in COMPLEMENTS[ROLES[s.kind]])]
+    return [s for s in weak if any(linked(s, role) for role in partners(s))]
 
 
 def find_secrets(text: str) -> list[Span]:
