@@ -37,7 +37,8 @@ _LAST_LINE = rf"""{_BREAK}(?:(?=[A-Za-z+/_-]*+[0-9=])[A-Za-z0-9+/_=-]{{1,19}}+{_
 # Parts that are weak evidence: an account name, an address, or a long mixed string.
 WEAK = {
     "identifier": re.compile(
-        r"""\b(?:user(?:name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
+        r"""\b(?:user(?:name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}"""
+        r"""|(?<=://)[\w.+-]+(?=:[^\s/@]+@)""",
         re.A | re.I,
     ),
     "endpoint": re.compile(
@@ -100,18 +101,29 @@ def weak_parts(text: str, known: list[Span]) -> list[Span]:
     return found
 
 
+def _overlapped(spans: list[Span], others: list[Span]) -> set[Span]:
+    """Those of ``spans`` that share a code point with one of ``others``."""
+    others = sorted(others, key=lambda s: s.start)
+    starts, ends = [s.start for s in others], list(accumulate((s.end for s in others), max))
+    return {s for s in spans if (n := bisect_right(starts, s.end - 1)) and ends[n - 1] > s.start}
+
+
 def linked_parts(text: str, known: list[Span], weak: list[Span], reach: int = REACH) -> list[Span]:
     """The weak parts with a complementary part in their section: an interval join by binary search.
 
-    Parts are keyed by section, role and the role that they can complement. With starts sorted and ends as a running maximum, one search tells whether any part
+    Parts are keyed by section, role and the role that they can complement. A string inside an address
+    or account name is no secret beside parts of that role, so neither a lone address nor a list of
+    them counts. With starts sorted and ends as a running maximum, one search tells whether any part
     lies within reach, and the first and last field of a key whether one lies in another field; so no
     pairs are listed.
     """
     breaks = [m.start() for m in re.finditer(r"\n[^\S\n]*\n", text)]
     fields = [m.start() for m in FIELD.finditer(text)]
+    strings = [s for s in weak if ROLES[s.kind] == "secret"]
+    inside = {r: _overlapped(strings, [s for s in weak if ROLES[s.kind] == r]) for r in COMPLEMENTS["secret"]}
 
     def partners(span: Span) -> list[str]:
-        return [*COMPLEMENTS[ROLES[span.kind]]]
+        return [r for r in COMPLEMENTS[ROLES[span.kind]] if span not in inside.get(r, ())]
 
     def place(span: Span) -> tuple[int, int]:
         """Section and field; a part before the section's first field is in none, -1."""
