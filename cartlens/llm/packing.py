@@ -170,6 +170,22 @@ def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json")
         return file.read()
 
 
+def digest_ids(packed: DataFrame) -> DataFrame:
+    """Replace the ``ids`` of packed pieces by their CRC-32, as column ``ids_crc32``."""
+    kept = [c for c in packed.columns if c not in ("ids", "ids_crc32")]
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            tokens, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+            digests = [zlib.crc32(tokens[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield batch.select(kept).append_column("ids_crc32", pa.array(digests, pa.int64()))
+
+    schema = packed.select(*kept, F.lit(0).cast("long").alias("ids_crc32")).schema
+    return packed.select(*kept, "ids").mapInArrow(digest, schema)
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, packed into sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), read_vocabulary())
+    """All documents, packed into sequences of 2048 tokens; the digests are those of the packed ids."""
+    packed = pack_documents(read_table(spark, data_dir, "documents"), read_vocabulary(), with_ids=True)
+    return digest_ids(packed).select([c for c in packed.columns if c != "ids"])

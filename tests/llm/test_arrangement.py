@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartlens.llm import mixing, packing, sharding
@@ -34,6 +35,21 @@ def test_packed_pieces_rebuild_every_document(spark):
     assert packing.pack_documents(documents.limit(0), packing.read_vocabulary()).count() == 0
 
 
+def test_reported_digests_are_those_of_the_packed_ids(spark, small_dir, monkeypatch):
+    pack = packing.pack_documents
+
+    def changed(*args, **options):
+        return pack(*args, **options).withColumn("ids", F.transform("ids", lambda i: i + 1))
+
+    expected = {
+        (r["doc_id"], r["start"], zlib.crc32((np.array(r["ids"]) + 1).astype("<u4").tobytes()))
+        for r in pack(spark.read.parquet(f"{small_dir}/documents.parquet"), packing.read_vocabulary(), with_ids=True).collect()
+    }
+    monkeypatch.setattr(packing, "pack_documents", changed)
+    found = packing.packed_documents(spark, small_dir).collect()
+    assert {(r["doc_id"], r["start"], r["ids_crc32"]) for r in found} == expected
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_plans_use_each_piece_once_and_pad_little(seed):
     rng = np.random.default_rng(seed)
