@@ -91,22 +91,31 @@ class GruModel:
         return total, back
 
 
-def fit_gru(model: GruModel, texts: list[np.ndarray], updates: int = 500, lanes: int = 128, window: int = 32) -> GruModel:
+def fit_gru(
+    model: GruModel,
+    texts: list[np.ndarray],
+    updates: int | None = 500,
+    lanes: int = 128,
+    window: int = 32,
+    progress: tuple[float, float] = (0.0, 1.0),
+) -> GruModel:
     """Train by truncated backpropagation: gradients stay within a window, states go on to the next one.
 
-    All texts in a row are divided among ``lanes``; the state is cleared where a text starts.
+    All texts in a row are divided among ``lanes``, the last of which is filled up from the first text;
+    the state is cleared where a text starts. Without ``updates``, every code is learned from once.
+    ``progress`` is the part of a longer training that this call does; steps get smaller along it.
     """
     targets = np.concatenate(texts) if texts else np.zeros(0, dtype=np.int64)
     if not len(targets):
         return model
     inputs = np.concatenate([np.r_[model.start_code, t[:-1]] for t in texts])
     lanes = min(lanes, len(targets))
-    length = len(targets) // lanes
-    targets, inputs = (x[: lanes * length].reshape(lanes, length) for x in (targets, inputs))
+    length = -(-len(targets) // lanes)
+    targets, inputs = (np.resize(x, (lanes, length)) for x in (targets, inputs))
     p, size = model.p, model.p["recurrent"].shape[0]
     mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     starts = range(0, length, window)
-    done = 0
+    done, updates = 0, updates or len(starts)
     while done < updates:
         state = np.zeros((lanes, size), dtype=np.float32)
         for at in starts:
@@ -137,7 +146,8 @@ def fit_gru(model: GruModel, texts: list[np.ndarray], updates: int = 500, lanes:
             gradients["inputs"] = np.zeros_like(p["inputs"])
             np.add.at(gradients["inputs"], x.T.ravel(), inputs_back.reshape(-1, 3 * size))
             done += 1
-            rate = 0.01 * max(0.05, 1 - done / updates) * np.sqrt(1 - 0.99**done) / (1 - 0.9**done)
+            at_progress = progress[0] + (progress[1] - progress[0]) * done / updates
+            rate = 0.01 * max(0.05, 1 - at_progress) * np.sqrt(1 - 0.99**done) / (1 - 0.9**done)
             for k, g in gradients.items():
                 g /= y.size
                 mean[k] += 0.1 * (g - mean[k])

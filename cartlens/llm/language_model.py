@@ -1,7 +1,6 @@
 """Log-likelihood of whole documents under a recurrent language model and under word frequencies.
 
-Word counts come from all training documents. The network itself is fitted on a bounded sample of
-them (``FIT_DOCUMENTS``). Frequent words are its vocabulary; other words are grouped by their last
+Word counts and the network both come from all training documents. Frequent words are its vocabulary; other words are grouped by their last
 letter, and have the share of their group that their count gives.
 """
 
@@ -18,9 +17,13 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.common import read_table, texts, written
 from cartlens.llm.gru import CLASS_SIZE, GruModel, fit_gru, log_likelihoods
+from cartlens.session import run_dir
 
-# Training documents that the network is fitted on, at most; counts cover all of them.
-FIT_DOCUMENTS = 3_000
+# Up to this many words, one process fits the network and repeats the texts; beyond it, tasks share them.
+ONE_FIT = 2_000_000
+# Times that the tasks' weights are averaged, words that a task should have between two of them, and
+# words that it learns from at once.
+ROUNDS, TASK_WORDS, BLOCK = 8, 400_000, 2_000_000
 # Words of the network's own vocabulary, and words whose counts every task knows; others are joined.
 MODEL_WORDS, COMMON_WORDS = 2_048, 150_000
 ENDINGS = 32
@@ -103,12 +106,71 @@ def build_vocabulary(counts: DataFrame, limit: int = COMMON_WORDS) -> Vocabulary
     )
 
 
-def fit_model(documents: DataFrame, vocabulary: Vocabulary, limit: int = FIT_DOCUMENTS) -> GruModel:
-    """Fit the network on ``limit`` documents at most, chosen by a hash of their ids."""
-    ids = documents.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    rows = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"])
-    sample = [vocabulary.codes(tokens(r["text"] or "")) for r in rows.orderBy("doc_id").toLocalIterator()]
-    return fit_gru(GruModel.new(-(-MODEL_WORDS // CLASS_SIZE) * CLASS_SIZE, ENDINGS), sample)
+def fit_model(documents: DataFrame, vocabulary: Vocabulary, n_words: int) -> GruModel:
+    """Fit the network on all ``documents``, which have ``n_words`` words and ends."""
+    model = GruModel.new(-(-MODEL_WORDS // CLASS_SIZE) * CLASS_SIZE, ENDINGS)
+    if n_words > ONE_FIT:
+        return fit_in_rounds(documents, vocabulary, model, n_words)
+    rows = documents.select("text").toLocalIterator()
+    return fit_gru(model, [vocabulary.codes(tokens(r["text"] or "")) for r in rows])
+
+
+def fit_in_rounds(documents: DataFrame, vocabulary: Vocabulary, model: GruModel, n_words: int) -> GruModel:
+    """Learn from every document once, in tasks whose weights are averaged after each of ``ROUNDS``.
+
+    Each round has its own documents. Only the averaged weights reach the driver.
+    """
+    spark = documents.sparkSession
+    words = spark.sparkContext.broadcast(vocabulary)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng(5)
+        for batch in batches:
+            codes = [words.value.codes(tokens(t)).astype(np.int16) for t in texts(batch.column("text"))]
+            rounds = pa.array(rng.integers(0, ROUNDS, len(codes), dtype=np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(codes, pa.list_(pa.int16())), rounds], ["codes", "round"])
+
+    path, schema = run_dir(spark, "codes"), "codes array<smallint>, round int"
+    documents.select("text").mapInArrow(encode, schema).write.partitionBy("round").parquet(path)
+    encoded = spark.read.schema(schema).parquet(path)
+    sizes = {name: weights.size for name, weights in model.p.items()}
+    for number in range(ROUNDS):
+        shared = spark.sparkContext.broadcast(model)
+        progress = (number / ROUNDS, (number + 1) / ROUNDS)
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared, progress=progress) -> Iterator[pa.RecordBatch]:
+            start = shared.value
+            own = GruModel(start.n_words, start.n_other, {k: v.copy() for k, v in start.p.items()})
+            held, size, learned = [], 0, 0
+            for batch in batches:
+                for codes in batch.column("codes"):
+                    held.append(codes.values.to_numpy().astype(np.int64))
+                    size += len(held[-1])
+                    if size >= BLOCK:
+                        fit_gru(own, held, None, progress=progress)
+                        held, size, learned = [], 0, learned + size
+            if held:
+                fit_gru(own, held, None, progress=progress)
+            if learned + size:
+                parts = np.array_split(np.concatenate([v.ravel() for v in own.p.values()]), 64)
+                columns = [pa.array(range(64), pa.int32()), pa.array([learned + size] * 64, pa.int64())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(parts, pa.list_(pa.float32()))], ["part", "n", "weights"])
+
+        def average(rows: pa.Table) -> pa.Table:
+            weights = np.stack([w.values.to_numpy() for w in rows.column("weights")])
+            mean = np.average(weights, axis=0, weights=rows.column("n").to_numpy()).astype(np.float32)
+            return pa.table({"part": rows.column("part")[:1], "weights": pa.array([mean], pa.list_(pa.float32()))})
+
+        tasks = max(1, n_words // (ROUNDS * TASK_WORDS))
+        learned = encoded.where(F.col("round") == number).select("codes").coalesce(tasks)
+        learned = learned.mapInArrow(learn, "part int, n long, weights array<float>")
+        rows = learned.groupBy("part").applyInArrow(average, "part int, weights array<float>").collect()
+        if rows:
+            flat = np.concatenate([np.array(r["weights"], np.float32) for r in sorted(rows, key=lambda r: r["part"])])
+            split = np.split(flat, np.cumsum(list(sizes.values()))[:-1])
+            weights = {k: w.reshape(model.p[k].shape) for k, w in zip(sizes, split, strict=True)}
+            model = GruModel(model.n_words, model.n_other, weights)
+    return model
 
 
 def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -124,7 +186,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     counts = written(count_words(training), "word_counts")
     n_train, n_types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
     vocabulary = build_vocabulary(counts)
-    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, fit_model(training, vocabulary)))
+    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, fit_model(training, vocabulary, n_train)))
     names = ["row", "doc_id", "n_tokens", "n_known", "model_part", "base_part", "word", "times"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

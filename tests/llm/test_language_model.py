@@ -65,3 +65,21 @@ def test_documents_are_scored_by_counts_and_model(spark, monkeypatch):
 def test_model_beats_word_counts_on_held_out_documents(spark, small_dir):
     rows = language_model.document_likelihood(spark, small_dir).where("held_out").collect()
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
+
+
+def test_one_fit_reads_every_document(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language_model, "fit_gru", lambda model, texts: seen.extend(texts) or model)
+    training = spark.range(3500).selectExpr("id AS doc_id", "'a b c' AS text")
+    language_model.score_documents(training.limit(1), training).collect()
+    assert sum(map(len, seen)) == 3500 * 4
+
+
+def test_tasks_learn_and_average(spark, monkeypatch):
+    # Two made-up orders of words.
+    monkeypatch.setattr(language_model, "ONE_FIT", 1000)
+    monkeypatch.setattr(language_model, "TASK_WORDS", 100_000)
+    rows = [(i, "a b c d e f " * 200 if i % 2 else "z y x w v u " * 200) for i in range(1600)]
+    training = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    for r in language_model.score_documents(training.where("doc_id IN (0, 1599)"), training).collect():
+        assert r["score"] > 0.3 * r["base_score"]
