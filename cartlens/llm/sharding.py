@@ -73,12 +73,15 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 17) -> DataF
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in a uniform shuffle into 40 shards."""
+    """Shuffle whole documents into 40 shards, and report each one's place, size and digest from there."""
+    shards = written(shuffle_into_shards(read_table(spark, data_dir, "documents"), 40), "shards")
     text = F.coalesce("text", F.lit(""))
-    documents = read_table(spark, data_dir, "documents").select(
+    return shards.select(
         "doc_id",
         (F.octet_length(text).cast("long") + 16).alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shuffle_into_shards(documents, 40).withColumn("grown_shard", F.lit(None).cast("int"))

@@ -117,6 +117,16 @@ def test_shards_are_exact_and_hold_every_row(spark):
     assert sharding.shuffle_into_shards(table.limit(3), 10).count() == 3
 
 
+def test_whole_documents_are_sharded(spark, small_dir, monkeypatch):
+    shuffle, seen = sharding.shuffle_into_shards, []
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda rows, n: seen.append(rows.columns) or shuffle(rows, n))
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet")
+    found = sharding.shard_documents(spark, small_dir).collect()
+    assert seen == [documents.columns]
+    texts = [(r["doc_id"], (r["text"] or "").encode()) for r in documents.collect()]
+    assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in found) == Counter((i, len(t) + 16, zlib.crc32(t)) for i, t in texts)
+
+
 def test_counts_follow_the_hypergeometric_law():
     draws = np.array([sharding.communication_matrix([30, 70], 2, seed) for seed in range(2000)])
     assert (draws.sum(axis=2) == [30, 70]).all() and (draws.sum(axis=1) == 50).all()
