@@ -9,7 +9,6 @@ stage, which also cuts long lineages.
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -244,50 +243,6 @@ def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return _family_report(spark, data_dir, "gradient_boosting")
 
 
-def compare_models(spark: SparkSession, data_dir: str, families=TR.FAMILIES) -> DataFrame:
-    """Test metrics of every family, plain, on scaled input and with class weights."""
-    features = run_feature_job(spark, data_dir, run_dir(spark, "features"))
-    shoppers = features.shoppers.fillna(0.0, subset=list(SHOPPER_FEATURES))
-    split = SP.train_test_split(shoppers, "user_id", 0.25, 903).persist(StorageLevel.MEMORY_AND_DISK)
-    raw_train = split.where(F.col("split") == "train")
-    scaler = SC.fit_standardizer(raw_train, SHOPPER_FEATURES)
-    trains, tests = {}, {}
-    for scaled in (False, True):
-        data = scaler.transform(split) if scaled else split
-        trains[scaled] = SP.class_weights(data.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
-        tests[scaled] = data.where(F.col("split") == "test")
-
-    def fit_and_score(case):
-        family, scaled, weighted = case
-        model = TR.fit_classifier(trains[scaled], family, weight="weight" if weighted else None)
-        counts = {(r["label"], r["prediction"]): r["count"]
-                  for r in model.predict(tests[scaled]).groupBy("label", "prediction").count().collect()}
-        s = scores_from_counts(counts) or {}
-        return (family, scaled, weighted, *(s.get(k) for k in ("accuracy", "precision", "recall", "f1")))
-
-    # The sixteen fits are independent; several run at once on the cluster.
-    cases = [(f, sc, w) for f in families for sc in (False, True) for w in (False, True)]
-    with ThreadPoolExecutor(max_workers=TR.CV_PARALLELISM) as pool:
-        out = list(pool.map(fit_and_score, cases))
-    return spark.createDataFrame(
-        out, "model string, scaled boolean, weighted boolean, accuracy double, precision double, recall double, f1 double"
-    )
-
-
-def tune_logistic(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Five-fold choice of the logistic model's inverse regularization strength; the chosen model is saved."""
-    rows, _ = labelled_split(spark, data_dir)
-    train = SP.assign_folds(rows.where(F.col("split") == "train"), folds, "user_id", 903)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    grid = TR.logistic_grid()
-    results = list(zip(grid, TR.cross_validate_grid(train, "logistic", [{"C": c} for c in grid], folds)))
-    best = max(results, key=lambda r: (r[1], -r[0]))[0]
-    path = FS.model_path(run_dir(spark, "training"))
-    TR.fit_classifier(train, "logistic", params={"C": best}).save(path)
-    log.info("chosen C = %g, model saved to %s", best, path)
-    return spark.createDataFrame([(c, a, c == best) for c, a in results], "c double, cv_accuracy double, chosen boolean")
-
-
 def train_and_save(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """Build features and train on them; returns the folder of the features and the path of the model."""
     folder = run_dir(spark, "features")
