@@ -121,6 +121,12 @@ def shopper_composition(totals: DataFrame, history_only: bool = False) -> DataFr
     return rows.groupBy("user_id").agg(*aggs)
 
 
+def history_profiles(baskets: DataFrame, totals: DataFrame) -> DataFrame:
+    """The 51 shopper features of every user with a history basket, whether or not their next order is known."""
+    users = basket_aggregates(baskets).where(F.col("n_orders") > 0)
+    return users.join(shopper_composition(totals), "user_id", "left").select("user_id", *SHOPPER_FEATURES)
+
+
 def shopper_profiles(baskets: DataFrame, totals: DataFrame, history_only: bool = False) -> DataFrame:
     """The 51 shopper features in model order, and the label of the next order.
 
