@@ -203,6 +203,69 @@ def factor_table(spark, model: FactorModel, names: Sequence[str], features: Sequ
     return spark.createDataFrame(rows, schema)
 
 
+def refine_factors(cov: np.ndarray, model: FactorModel, floor: float = 1e-8, max_iter: int = 2_000) -> FactorModel:
+    """Bring a factor model of a covariance matrix to its maximum of likelihood.
+
+    For given noise the best loadings are known, so only the noise is searched, by a quasi-Newton
+    method on its logarithm. Noise stays above ``floor``, where it would vanish.
+    """
+    k = len(model.loadings)
+
+    def look(x):
+        """Twice the negative log-likelihood of a row, but for a constant, its slope, and the loadings."""
+        root = np.exp(x / 2)
+        value, vector = np.linalg.eigh(cov / np.outer(root, root))
+        explained = np.zeros(len(x), bool)
+        explained[-k:] = value[-k:] > 1
+        rest = np.where(explained, 1.0, value)
+        loss = x.sum() + np.log(value[explained]).sum() + rest.sum()
+        loadings = (np.sqrt(np.maximum(value[-k:] - 1, 0)) * vector[:, -k:] * root[:, None]).T[::-1]
+        return loss, 1 - vector**2 @ rest, loadings
+
+    least = np.log(floor)
+    x = np.maximum(np.log(model.noise), least)
+    loss, slope, loadings = look(x)
+    curve, steps = np.eye(len(x)), 0
+    for steps in range(1, max_iter + 1):
+        free = (x > least) | (slope < 0)
+        move = np.where(free, -curve @ np.where(free, slope, 0), 0)
+        if np.abs(slope[free]).max(initial=0) < 1e-9:
+            break
+        if move @ slope >= 0:
+            curve, move = np.eye(len(x)), np.where(free, -slope, 0)
+        size = min(1.0, 2 / np.abs(move).max())
+        while size > 1e-12:
+            new = np.maximum(x + size * move, least)
+            new_loss, new_slope, new_loadings = look(new)
+            if new_loss <= loss + 1e-4 * slope @ (new - x):
+                break
+            size /= 2
+        else:
+            break
+        s, y = new - x, new_slope - slope
+        if s @ y > 1e-14:
+            left = np.eye(len(x)) - np.outer(s, y) / (s @ y)
+            curve = left @ curve @ left.T + np.outer(s, s) / (s @ y)
+        x, loss, slope, loadings = new, new_loss, new_slope, new_loadings
+    # The same signs as before: a factor keeps the direction that it has in the given model.
+    sign = np.sign((loadings * model.loadings).sum(axis=1))
+    return FactorModel(loadings * np.where(sign == 0, 1, sign)[:, None], np.exp(x), model.log_likelihood, model.n_iter + steps)
+
+
+def factor_scores(df: DataFrame, model: FactorModel, names: Sequence[str], features: Sequence[str], key: str) -> DataFrame:
+    """Each row's factors: their posterior means given its standardized ``features``.
+
+    A feature without loadings adds nothing.
+    """
+    scaled = model.loadings / model.noise
+    weights = np.linalg.solve(np.eye(len(names)) + scaled @ model.loadings.T, scaled)
+    return df.select(
+        key,
+        *(sum((F.col(f) * float(w) for f, w in zip(features, row, strict=True)), F.lit(0.0)).alias(name)
+          for name, row in zip(names, weights, strict=True)),
+    )
+
+
 def long_loadings(factors: DataFrame, features: Sequence[str]) -> DataFrame:
     """``factor, feature, loading`` from the wide factor table."""
     return factors.unpivot(["factor"], list(features), "feature", "loading")
