@@ -8,6 +8,7 @@ the feature, clustering, factor and model jobs.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 # The eight food categories of the aisle category map, in column order.
@@ -79,18 +80,6 @@ DIET_SHIFTS = {
 }
 
 
-@dataclass(frozen=True)
-class FeatureConfig:
-    """Settings of the feature job."""
-
-    top_n: int = 7
-    size_classes: tuple = SIZE_CLASSES
-    categories: tuple = CATEGORIES
-    cluster_method: str = "gmm"
-    scale_clusters: bool = True
-    seed: int = 903
-
-
 @dataclass(frozen=True)
 class KMeansConfig:
     k: int = 8
@@ -110,6 +99,35 @@ class MixtureConfig:
     init_steps: int = 10
 
 
+@dataclass(frozen=True)
+class FeatureConfig:
+    """Settings of the feature job. ``seed`` is that of k-means; the mixture has its own."""
+
+    top_n: int = 7
+    size_classes: tuple = SIZE_CLASSES
+    categories: tuple = CATEGORIES
+    cluster_method: str = "gmm"
+    scale_clusters: bool = True
+    seed: int = 903
+    mixture: MixtureConfig = MixtureConfig()
+
+    @property
+    def shopper_features(self) -> tuple:
+        """The shopper features in model order, with these size classes."""
+        classes = tuple(name for name, _, _ in self.size_classes)
+        return DOW_COLUMNS + HOD_COLUMNS + SIZE_STAT_COLUMNS + classes + COMPOSITION_COLUMNS
+
+    @classmethod
+    def from_json(cls, text: str) -> "FeatureConfig":
+        """Settings by name, as in the fields; ones left out keep their defaults, unknown ones are an error."""
+        given = json.loads(text)
+        if "size_classes" in given:
+            given["size_classes"] = tuple((name, low, high) for name, low, high in given["size_classes"])
+        if "categories" in given:
+            given["categories"] = tuple(given["categories"])
+        return cls(**given | {"mixture": MixtureConfig(**given.get("mixture", {}))})
+
+
 @dataclass(frozen=True)
 class FactorConfig:
     n_factors: int = 4

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.config import BASKET_METADATA, CLUSTER_COLUMNS, LINE_FLAGS, ORDER_COLUMNS
+from cartlens.config import BASKET_METADATA, CLUSTER_COLUMNS, LINE_FLAGS, ORDER_COLUMNS, SIZE_CLASSES
 from cartlens.functions.expressions import safe_ratio, size_category
 
 
@@ -110,7 +110,7 @@ def order_totals(line_totals: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def basket_features(totals: DataFrame) -> DataFrame:
+def basket_features(totals: DataFrame, size_classes=SIZE_CLASSES) -> DataFrame:
     """One basket per order id of the lines: 11 shares, order columns, size and class.
 
     A share is NULL when no line of the order has that flag known.
@@ -123,7 +123,7 @@ def basket_features(totals: DataFrame) -> DataFrame:
         *[safe_ratio(f"s_{f}", f"k_{f}").alias(f) for f in LINE_FLAGS],
         *ORDER_COLUMNS,
         size.alias("order_size"),
-        size_category(size).alias("size_cat"),
+        size_category(size, size_classes).alias("size_cat"),
     )
 
 

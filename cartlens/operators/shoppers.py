@@ -18,13 +18,14 @@ from cartlens.config import (
     SHOPPER_FEATURES,
     SIZE_CLASSES,
     SIZE_STAT_COLUMNS,
+    FeatureConfig,
 )
 
 HISTORY = "prior"
 TARGET = "train"
 
 
-def basket_aggregates(baskets: DataFrame) -> DataFrame:
+def basket_aggregates(baskets: DataFrame, size_classes=SIZE_CLASSES) -> DataFrame:
     """Per user of the complete baskets: history counts, size statistics and label.
 
     History baskets are those whose ``eval_set`` is exactly ``prior``.  When
@@ -47,7 +48,7 @@ def basket_aggregates(baskets: DataFrame) -> DataFrame:
         F.max(size).alias("order_size_amax"),
         F.min(size).alias("order_size_amin"),
     ]
-    aggs += [F.count_if(hist & (F.col("size_cat") == name)).alias(name) for name, _, _ in SIZE_CLASSES]
+    aggs += [F.count_if(hist & (F.col("size_cat") == name)).alias(name) for name, _, _ in size_classes]
     if "label" in baskets.columns:
         aggs.append(F.expr(f"min_by(label, order_id) FILTER (WHERE eval_set = '{TARGET}')").alias("label"))
     return baskets.groupBy("user_id").agg(*aggs)
@@ -127,17 +128,19 @@ def history_profiles(baskets: DataFrame, totals: DataFrame) -> DataFrame:
     return users.join(shopper_composition(totals), "user_id", "left").select("user_id", *SHOPPER_FEATURES)
 
 
-def shopper_profiles(baskets: DataFrame, totals: DataFrame, history_only: bool = False) -> DataFrame:
-    """The 51 shopper features in model order, and the label of the next order.
+def shopper_profiles(
+    baskets: DataFrame, totals: DataFrame, history_only: bool = False, config: FeatureConfig = FeatureConfig()
+) -> DataFrame:
+    """The shopper features in model order, 51 by default, and the label of the next order.
 
     One row per user with a history basket and a target basket; ``label``
     is included when the baskets carry one.  ``order_size_std`` stays NULL for
     a single history basket.
     """
-    users = basket_aggregates(baskets).where((F.col("n_orders") > 0) & (F.col("n_targets") > 0))
+    users = basket_aggregates(baskets, config.size_classes).where((F.col("n_orders") > 0) & (F.col("n_targets") > 0))
     comp = shopper_composition(totals, history_only)
     label = [F.col("label").cast("int").alias("label")] if "label" in baskets.columns else []
-    return users.join(comp, "user_id", "left").select("user_id", *SHOPPER_FEATURES, *label)
+    return users.join(comp, "user_id", "left").select("user_id", *config.shopper_features, *label)
 
 
 def label_distribution(shoppers: DataFrame) -> DataFrame:

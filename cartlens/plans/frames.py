@@ -73,7 +73,7 @@ class FeatureFrames:
 
     @cached_property
     def baskets(self) -> DataFrame:
-        return B.basket_features(self.totals)
+        return B.basket_features(self.totals, self.config.size_classes)
 
     @cached_property
     def cleaned(self) -> B.CleanBaskets:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,9 @@ from cartlens.sources.tables import load_table
 
 log = logging.getLogger(__name__)
 
+# Settings of a coarser feature job, as an example of a settings file.
+COARSE_SETTINGS = str(Path(__file__).with_name("coarse_features.json"))
+
 
 @dataclass
 class FeatureOutputs:
@@ -49,22 +53,25 @@ def run_feature_job(spark: SparkSession, data_dir: str, folder: str, config: Fea
     cleaned = frames.cleaned
     report = cleaned.report().first()
     log.info("removed %d of %d baskets with missing values", report["n_removed"], report["n_input"])
-    labelled, _ = label_baskets_frame(cleaned.kept, config.cluster_method, config.scale_clusters, config.seed)
+    labelled, _ = label_baskets_frame(
+        cleaned.kept, config.cluster_method, config.scale_clusters, config.seed, config.mixture
+    )
+    features = config.shopper_features
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     order_types = OT.order_type_profiles(labelled)
     # The scaler, the factor moments and the written table all read the shoppers.
-    shoppers = S.shopper_profiles(labelled, frames.totals).persist(StorageLevel.MEMORY_AND_DISK)
-    scaled, _ = SC.standardize(shoppers, SHOPPER_FEATURES, fill_null=0.0)
-    moments = FA.moments(scaled, SHOPPER_FEATURES)[None]
+    shoppers = S.shopper_profiles(labelled, frames.totals, config=config).persist(StorageLevel.MEMORY_AND_DISK)
+    scaled, _ = SC.standardize(shoppers, features, fill_null=0.0)
+    moments = FA.moments(scaled, features)[None]
     model = FA.fit_factor_analysis(moments.covariance(), moments.n, len(FACTOR_NAMES))
-    factors = FA.factor_table(spark, model, FACTOR_NAMES, SHOPPER_FEATURES)
+    factors = FA.factor_table(spark, model, FACTOR_NAMES, features)
     tables = {
         "baskets": labelled,
         "order_types": order_types,
         "shoppers": shoppers,
         "factors": factors,
         "centroid_zscores": OT.centroid_zscores(order_types),
-        "factor_loadings": FA.long_loadings(factors, SHOPPER_FEATURES),
+        "factor_loadings": FA.long_loadings(factors, features),
     }
     written = FS.write_tables(spark, tables, folder, fmt)
     shoppers.unpersist()
@@ -91,6 +98,12 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_feature_job(spark, data_dir, run_dir(spark, "features")).shoppers
 
 
+def build_features_configured(spark: SparkSession, data_dir: str, settings: str = COARSE_SETTINGS) -> DataFrame:
+    """The whole feature job under settings from a JSON file, by default coarser sizes and fewer order types."""
+    config = FeatureConfig.from_json(Path(settings).read_text())
+    return run_feature_job(spark, data_dir, run_dir(spark, "features"), config).shoppers
+
+
 def write_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows written per feature table."""
     out = run_feature_job(spark, data_dir, run_dir(spark, "features"))

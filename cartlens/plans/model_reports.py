@@ -59,10 +59,12 @@ def cluster_gmm(spark: SparkSession, data_dir: str, config: MixtureConfig = Mixt
     return MX.assign(points, CLUSTER_COLUMNS, mix)
 
 
-def label_baskets_frame(clean: DataFrame, method: str = "gmm", scale: bool = True, seed: int = 903):
+def label_baskets_frame(
+    clean: DataFrame, method: str = "gmm", scale: bool = True, seed: int = 903, mixture: MixtureConfig = MixtureConfig()
+):
     """Complete baskets with a 1-based order type, and the fitted clustering.
 
-    ``method`` is ``gmm`` (a six-component full mixture) or ``kmeans``
+    ``method`` is ``gmm`` (``mixture``, by default six full components) or ``kmeans``
     (eight clusters); anything else warns and uses k-means.  The clustering
     score and the cluster sizes are logged.
     """
@@ -71,7 +73,7 @@ def label_baskets_frame(clean: DataFrame, method: str = "gmm", scale: bool = Tru
         method = "kmeans"
     points, _ = CL.cluster_points(clean, scale)
     if method == "gmm":
-        model = fit_gmm(points, MixtureConfig(seed=seed))
+        model = fit_gmm(points, mixture)
         labels = MX.assign(points, CLUSTER_COLUMNS, model)
     else:
         model = CL.kmeans_fit(points, CLUSTER_COLUMNS, KMeansConfig().k, seed)
