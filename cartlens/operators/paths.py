@@ -42,8 +42,11 @@ def next_type_chances(path: Column, chances: Sequence[Sequence[float]], strength
     """Chances of each next type: the steps of all shoppers from the last type, drawn towards the path's own types."""
     table = F.array(*(F.array(*map(F.lit, row)) for row in chances))
     after = F.element_at(table, F.element_at(path, -1))
-    own = [F.size(F.filter(path, lambda x, t=t: x == t)) for t in range(1, len(chances) + 1)]
-    return [(n + strength * after[i]) / (F.size(path) + strength) for i, n in enumerate(own)]
+
+    def own(label: int) -> Column:
+        return F.size(F.filter(path, lambda x: x == label))
+
+    return [(own(i + 1) + strength * after[i]) / (F.size(path) + strength) for i in range(len(chances))]
 
 
 def loss(label: Column, chances: Sequence[Column]) -> Column:
