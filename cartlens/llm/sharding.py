@@ -47,7 +47,7 @@ def communication_matrix(rows: list[int], n_shards: int, seed: int) -> np.ndarra
 def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 17) -> DataFrame:
     """Add ``shard`` (0 to ``n_shards`` - 1) and ``slot`` (gapless from 0 in its shard) to any table.
 
-    Each input partition is permuted in place, the driver draws how many of its rows go to each
+    Each input partition is permuted in place by its rows' numbers, the driver draws how many of its rows go to each
     shard (only that matrix of counts reaches it), the rows are exchanged, and every shard is
     permuted again. Shard sizes differ by one row at most. Nulls, repeated rows and an empty table
     need no care, as places depend on row numbers alone; the same files and seed give the same
@@ -55,8 +55,9 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 17) -> DataF
     """
     rows = rows.drop("shard", "slot")
     spark, (place, part, rank, cuts) = rows.sparkSession, unused(rows, "place", "part", "rank", "cuts")
-    content = F.xxhash64(F.lit(seed), *(c for c, kind in rows.dtypes if "map<" not in kind and kind != "variant"))
-    permuted = rows.sortWithinPartitions(content).withColumn(place, F.monotonically_increasing_id())
+    # By its number, not its content, so that equal rows part as well.
+    numbers = rows.withColumn(place, F.monotonically_increasing_id())
+    permuted = numbers.sortWithinPartitions(F.xxhash64(F.lit(seed), place)).withColumn(place, F.monotonically_increasing_id())
     permuted = written(permuted, "permuted")
     # monotonically_increasing_id holds the partition above 33 bits and the row's number in it below.
     permuted = permuted.withColumn(part, F.shiftright(place, 33)).withColumn(
@@ -74,7 +75,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 17) -> DataF
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle whole documents into 40 shards, and report each one's place, size and digest from there."""
-    shards = written(shuffle_into_shards(read_table(spark, data_dir, "documents"), 40), "shards")
+    shards = shuffle_into_shards(read_table(spark, data_dir, "documents"), 40)
     text = F.coalesce("text", F.lit(""))
     return shards.select(
         "doc_id",
