@@ -138,8 +138,9 @@ def pack_documents(
     piece lengths reach the driver.
     """
     unit = -(-window // UNITS)
-    pieces = written(token_pieces(documents, vocabulary, window, end_id, with_ids), "pieces")
-    pieces = pieces.withColumn("units", F.ceil(F.col("length") / unit).cast("int"))
+    cut = token_pieces(documents, vocabulary, window, end_id, with_ids).withColumn("piece", F.monotonically_increasing_id())
+    whole = written(cut, "pieces")
+    pieces = whole.drop("ids").withColumn("units", F.ceil(F.col("length") / unit).cast("int"))
     counts = np.zeros(window // unit + 1, dtype=np.int64)
     for row in pieces.groupBy("units").count().collect():
         counts[min(row["units"], len(counts) - 1)] = row["count"]
@@ -154,7 +155,7 @@ def pack_documents(
     )
     order = [F.xxhash64("doc_id", "start", "ids_crc32"), F.col("doc_id"), F.col("start")]
     before = Window.partitionBy("sequence_id").orderBy("units", "rank").rowsBetween(Window.unboundedPreceding, -1)
-    return (
+    placed = (
         numbered(pieces, "units", order, "rank")
         .join(F.broadcast(plan), "units")
         .where("rank >= from_rank AND rank < to_rank")
@@ -162,6 +163,8 @@ def pack_documents(
         .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
         .drop("units", "rank", "from_rank", "to_rank", "per_sequence", "first_sequence")
     )
+    # The ids only move once, to their piece's place.
+    return (placed.join(whole.select("piece", "ids"), "piece") if with_ids else placed).drop("piece")
 
 
 def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:

@@ -134,3 +134,12 @@ def test_counts_follow_the_hypergeometric_law():
     rng = np.random.default_rng(0)
     large = [sharding.draw_hypergeometric(rng, 3 * 10**9, 10**9, 10_000) for _ in range(1500)]
     assert abs(np.mean(large) - 7500) < 5 and abs(np.var(large) / 1875 - 1) < 0.15
+
+
+def test_equal_rows_spread_like_any_others(spark):
+    table = spark.createDataFrame([(i if i >= 1000 else -1,) for i in range(4000)], "doc_id long").repartition(4)
+    found = sharding.shuffle_into_shards(table, 40).where("doc_id = -1").groupBy("shard").count().collect()
+    counts = np.array([r["count"] for r in found])
+    # By chance, each of the 40 shards gets 25 of the equal rows, give or take about 4.
+    assert len(counts) == 40 and counts.sum() == 1000
+    assert ((counts - 25) ** 2).mean() < 2 * 25
