@@ -51,6 +51,24 @@ WEAK = {
     ),
 }
 
+# What stands before a string and says that it is a secret: a field's name, a key block or the account in an address.
+SAYS_SECRET = re.compile(
+    r"""(?:(?:key|secret|credential|passw|passphrase|pwd|token|auth|bearer)[\w.-]*["']?[\s:=(]*["']?(?:bearer\s+|basic\s+)?"""
+    rf"""|KEY-----{_BREAK}|://[^\s/@:]*:)\Z""",
+    re.A | re.I,
+)
+# And what says that it is something else.
+SAYS_OTHER = re.compile(
+    r"""(?:public_?key|_?id|etag|trace|span|request|session|version|revision|commit|build|image|img|photo|avatar|icon|file|document"""
+    r"""|name|path|src|href|url|link|hash|digest|checksum|sha-?\d*|md5|base64)[\w.-]*["']?[\s:=(,]*["']?\Z""",
+    re.A | re.I,
+)
+# Code points before a string that are searched for either.
+BEFORE = 80
+# A random string changes between capitals, small letters, digits and signs at about two of three
+# places, a name made of words at fewer than one of three.
+SCRAMBLED = 0.45
+
 KINDS = (*SINGLE, *WEAK)
 ROLES = {
     "assign": "secret",
@@ -88,6 +106,33 @@ def _mixed(value: str) -> bool:
     return any(c.isupper() for c in value) and any(c.islower() for c in value) and any(c.isdigit() for c in value)
 
 
+def _scrambled(value: str) -> bool:
+    classes = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else c for c in value]
+    return sum(a != b for a, b in zip(classes, classes[1:])) >= SCRAMBLED * len(value)
+
+
+def possible_partners(text: str, span: Span) -> tuple[str, ...]:
+    """The roles that can complete a part.
+
+    A string that is called a secret goes with an account or an address. One without a telling name
+    only goes with an account, and only if it looks random; one that is called an id, a file, an image
+    or a digest goes with nothing.
+    """
+    partners = COMPLEMENTS[ROLES[span.kind]]
+    if span.kind not in ("random", "hex"):
+        return partners
+    before, value = text[max(0, span.start - BEFORE) : span.start], text[span.start : span.end]
+    name, sign, rest = value.partition("=")
+    if rest.strip("="):
+        # The string brings its own name along.
+        before, value = before + name + sign, rest
+    if SAYS_OTHER.search(before):
+        return ()
+    if SAYS_SECRET.search(before):
+        return partners
+    return ("identifier",) if span.kind == "hex" or _scrambled(value) else ()
+
+
 def weak_parts(text: str, known: list[Span]) -> list[Span]:
     """Weak candidates that don't overlap a known secret."""
     known = sorted(known, key=lambda s: s.start)
@@ -119,11 +164,12 @@ def linked_parts(text: str, known: list[Span], weak: list[Span], reach: int = RE
     """
     breaks = [m.start() for m in re.finditer(r"\n[^\S\n]*\n", text)]
     fields = [m.start() for m in FIELD.finditer(text)]
+    possible = {s: possible_partners(text, s) for s in [*known, *weak]}
     strings = [s for s in weak if ROLES[s.kind] == "secret"]
     inside = {r: _overlapped(strings, [s for s in weak if ROLES[s.kind] == r]) for r in COMPLEMENTS["secret"]}
 
     def partners(span: Span) -> list[str]:
-        return [r for r in COMPLEMENTS[ROLES[span.kind]] if span not in inside.get(r, ())]
+        return [r for r in possible[span] if span not in inside.get(r, ())]
 
     def place(span: Span) -> tuple[int, int]:
         """Section and field; a part before the section's first field is in none, -1."""
