@@ -14,13 +14,14 @@ import numpy as np
 CLASS_SIZE = 64
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the chosen column of each row, and all probabilities, which replace the logits."""
+    logits -= logits.max(axis=1, keepdims=True)
+    own = logits[np.arange(len(logits)), chosen]
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[1], logits.dtype)
+    logits /= total[:, None]
+    return own - np.log(total), logits
 
 
 @dataclass
@@ -51,52 +52,104 @@ class GruModel:
         shift = self.n_words // CLASS_SIZE - self.n_words
         return np.where(codes < self.n_words, codes // CLASS_SIZE, codes + shift)
 
-    def step(self, codes: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state, and what the way back needs: gates, candidate and its recurrent part."""
+    def step(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next state, and what the way back needs: gates, candidate and its recurrent part.
+
+        ``inputs`` are the rows of the input weights that belong to the codes; they are overwritten.
+        """
         n = state.shape[1]
-        a, u = self.p["inputs"][codes], state @ self.p["recurrent"]
-        gates = _sigmoid(a[:, : 2 * n] + u[:, : 2 * n])
-        inner = u[:, 2 * n :]
-        candidate = np.tanh(a[:, 2 * n :] + gates[:, n:] * inner)
-        return candidate + gates[:, :n] * (state - candidate), gates, candidate, inner
+        recurrent = state @ self.p["recurrent"]
+        gates, candidate, inner = inputs[:, : 2 * n], inputs[:, 2 * n :], recurrent[:, 2 * n :]
+        # The logistic function by way of tanh, which can't overflow.
+        gates += recurrent[:, : 2 * n]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        candidate += gates[:, n:] * inner
+        np.tanh(candidate, out=candidate)
+        following = state - candidate
+        following *= gates[:, :n]
+        following += candidate
+        return following, gates, candidate, inner
 
     def outputs(self, states: np.ndarray, codes: np.ndarray, gradients: dict | None = None):
         """Natural log-probability of each code after its state; with ``gradients``, also the states' gradient."""
-        p, own, rows = self.p, self.class_of(codes), np.arange(len(codes))
-        log_p = _log_softmax(states @ p["classes"] + p["class_bias"])
-        total = log_p[rows, own]
+        p, own = self.p, self.class_of(codes)
+        # Rows of one class lie side by side, so each class is a slice.
+        order = np.argsort(own.astype(np.int16), kind="stable")
+        own, codes, states = own[order], codes[order], states[order]
+        total, error = _softmax(states @ p["classes"] + p["class_bias"], own)
         back = None
         if gradients is not None:
-            error = np.exp(log_p)
-            error[rows, own] -= 1
+            error[np.arange(len(own)), own] -= 1
             gradients["classes"] = states.T @ error
             gradients["class_bias"] = error.sum(axis=0, keepdims=True)
             gradients["words"], gradients["word_bias"] = np.zeros_like(p["words"]), np.zeros_like(p["word_bias"])
             back = error @ p["classes"].T
-        order = np.argsort(own, kind="stable")
-        edges = np.searchsorted(own[order], np.arange(self.n_words // CLASS_SIZE + 1))
+        edges = np.searchsorted(own, np.arange(self.n_words // CLASS_SIZE + 1))
         for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
             if a == b:
                 continue
-            at, members = order[a:b], slice(k * CLASS_SIZE, (k + 1) * CLASS_SIZE)
-            word, inside = codes[at] - k * CLASS_SIZE, np.arange(b - a)
-            log_p = _log_softmax(states[at] @ p["words"][members].T + p["word_bias"][members].T)
-            total[at] += log_p[inside, word]
+            members, word = slice(k * CLASS_SIZE, (k + 1) * CLASS_SIZE), codes[a:b] - k * CLASS_SIZE
+            found, error = _softmax(states[a:b] @ p["words"][members].T + p["word_bias"][members].T, word)
+            total[a:b] += found
             if gradients is not None:
-                error = np.exp(log_p)
-                error[inside, word] -= 1
-                gradients["words"][members] = error.T @ states[at]
+                error[np.arange(b - a), word] -= 1
+                gradients["words"][members] = error.T @ states[a:b]
                 gradients["word_bias"][members, 0] = error.sum(axis=0)
-                back[at] += error @ p["words"][members]
-        return total, back
+                back[a:b] += error @ p["words"][members]
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return total[place], None if back is None else back[place]
+
+
+def _window_gradients(model: GruModel, x: np.ndarray, y: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, dict]:
+    """The state after a window of codes, and the gradients of its loss; both arrays are steps x lanes."""
+    p, (steps, lanes), size = model.p, x.shape, state.shape[1]
+    parts = p["inputs"][x]
+    keep = (x != model.start_code).astype(state.dtype)[:, :, None]
+    before, after, inner = (np.empty((steps, lanes, size), state.dtype) for _ in range(3))
+    for t in range(steps):
+        np.multiply(state, keep[t], out=before[t])
+        state, _, _, inner[t] = model.step(parts[t], before[t])
+        after[t] = state
+    gradients: dict[str, np.ndarray] = {}
+    _, back = model.outputs(after.reshape(-1, size), y.ravel(), gradients)
+    back = back.reshape(steps, lanes, size)
+    hold, reset, candidate = (parts[:, :, i * size : (i + 1) * size] for i in range(3))
+    # What a state's gradient is multiplied by to reach the gates, the candidate and its recurrent part.
+    slopes = np.empty((steps, lanes, 3, size), state.dtype)
+    to_candidate = (1 - hold) * (1 - candidate * candidate)
+    slopes[:, :, 0] = (before - candidate) * hold * (1 - hold)
+    np.multiply(to_candidate, reset, out=slopes[:, :, 2])
+    slopes[:, :, 1] = slopes[:, :, 2] * inner * (1 - reset)
+    recurrent = np.ascontiguousarray(p["recurrent"].T)
+    ahead = np.zeros_like(state)
+    for t in range(steps - 1, -1, -1):
+        back[t] += ahead
+        slopes[t] *= back[t][:, None]
+        ahead = slopes[t].reshape(lanes, -1) @ recurrent
+        ahead += back[t] * hold[t]
+        ahead *= keep[t]
+    gradients["recurrent"] = before.reshape(-1, size).T @ slopes.reshape(-1, 3 * size)
+    np.multiply(to_candidate, back, out=slopes[:, :, 2])
+    # Sum the rows of equal codes.
+    codes = x.ravel()
+    order = np.argsort(codes.astype(np.int16) if model.start_code < 1 << 15 else codes, kind="stable")
+    codes = codes[order]
+    first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+    gradients["inputs"] = np.zeros_like(p["inputs"])
+    gradients["inputs"][codes[first]] = np.add.reduceat(slopes.reshape(-1, 3 * size)[order], first, axis=0)
+    return state, gradients
 
 
 def fit_gru(
     model: GruModel,
     texts: list[np.ndarray],
-    updates: int | None = 500,
-    lanes: int = 128,
-    window: int = 32,
+    updates: int | None = None,
+    lanes: int = 256,
+    window: int = 16,
     progress: tuple[float, float] = (0.0, 1.0),
 ) -> GruModel:
     """Train by truncated backpropagation: gradients stay within a window, states go on to the next one.
@@ -108,53 +161,29 @@ def fit_gru(
     targets = np.concatenate(texts) if texts else np.zeros(0, dtype=np.int64)
     if not len(targets):
         return model
-    inputs = np.concatenate([np.r_[model.start_code, t[:-1]] for t in texts])
+    inputs = np.concatenate([np.r_[model.start_code, t[:-1]] for t in texts if len(t)])
     lanes = min(lanes, len(targets))
     length = -(-len(targets) // lanes)
-    targets, inputs = (np.resize(x, (lanes, length)) for x in (targets, inputs))
-    p, size = model.p, model.p["recurrent"].shape[0]
+    targets, inputs = (np.ascontiguousarray(np.resize(x, (lanes, length)).T) for x in (targets, inputs))
+    p = model.p
     mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     starts = range(0, length, window)
     done, updates = 0, updates or len(starts)
     while done < updates:
-        state = np.zeros((lanes, size), dtype=np.float32)
-        for at in starts:
-            x, y = inputs[:, at : at + window], targets[:, at : at + window]
-            kept, states = [], []
-            for t in range(x.shape[1]):
-                keep = (x[:, t] != model.start_code)[:, None]
-                before = state * keep
-                state, *parts = model.step(x[:, t], before)
-                kept.append((before, keep, *parts))
-                states.append(state)
-            gradients: dict[str, np.ndarray] = {}
-            _, back = model.outputs(np.concatenate(states), y.T.ravel(), gradients)
-            back = back.reshape(len(states), lanes, size)
-            gradients["recurrent"], inputs_back = np.zeros_like(p["recurrent"]), np.empty((len(states), lanes, 3 * size), np.float32)
-            ahead = np.zeros_like(state)
-            for t in range(len(states) - 1, -1, -1):
-                before, keep, gates, candidate, inner = kept[t]
-                hold, reset = gates[:, :size], gates[:, size:]
-                d = back[t] + ahead
-                d_candidate = d * (1 - hold) * (1 - candidate**2)
-                d_hold = d * (before - candidate) * hold * (1 - hold)
-                d_reset = d_candidate * inner * reset * (1 - reset)
-                inputs_back[t] = np.hstack([d_hold, d_reset, d_candidate])
-                d_recurrent = np.hstack([d_hold, d_reset, d_candidate * reset])
-                gradients["recurrent"] += before.T @ d_recurrent
-                ahead = (d * hold + d_recurrent @ p["recurrent"].T) * keep
-            gradients["inputs"] = np.zeros_like(p["inputs"])
-            np.add.at(gradients["inputs"], x.T.ravel(), inputs_back.reshape(-1, 3 * size))
+        state = np.zeros((lanes, p["recurrent"].shape[0]), dtype=np.float32)
+        for at in starts[: updates - done]:
+            x, y = inputs[at : at + window], targets[at : at + window]
+            state, gradients = _window_gradients(model, x, y, state)
             done += 1
             at_progress = progress[0] + (progress[1] - progress[0]) * done / updates
-            rate = 0.01 * max(0.05, 1 - at_progress) * np.sqrt(1 - 0.99**done) / (1 - 0.9**done)
+            # A Python number keeps the update in single precision.
+            rate = float(0.01 * max(0.05, 1 - at_progress) * (1 - 0.99**done) ** 0.5 / (1 - 0.9**done))
             for k, g in gradients.items():
                 g /= y.size
                 mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                p[k] -= (rate * mean[k] / (np.sqrt(square[k]) + 1e-7)).astype(np.float32)
-            if done >= updates:
-                break
+                g *= g
+                square[k] += 0.01 * (g - square[k])
+                p[k] -= rate * mean[k] / (np.sqrt(square[k]) + 1e-7)
     return model
 
 
@@ -178,7 +207,7 @@ def log_likelihoods(model: GruModel, texts: list[np.ndarray], held: int = 1 << 1
     for t, n in enumerate(active):
         at = starts[:n] + t
         last = codes[at - 1] if t else np.full(n, model.start_code)
-        state = model.step(last, state[:n])[0]
+        state = model.step(model.p["inputs"][last], state[:n])[0]
         waiting.append((state, codes[at]))
         rows += n
         if rows >= held or t == len(active) - 1:

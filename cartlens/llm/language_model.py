@@ -19,12 +19,12 @@ from cartlens.llm.common import read_table, texts, written
 from cartlens.llm.gru import CLASS_SIZE, GruModel, fit_gru, log_likelihoods
 from cartlens.session import run_dir
 
-# Up to this many words, one process fits the network and repeats the texts; beyond it, tasks share them.
-ONE_FIT = 2_000_000
 # Times that the tasks' weights are averaged, words that a task should have between two of them, and
 # words that it learns from at once.
 ROUNDS, TASK_WORDS, BLOCK = 8, 400_000, 2_000_000
-# Words of the network's own vocabulary, and words whose counts every task knows; others are joined.
+# Words that the network reads at least: a smaller corpus is read several times, at most so often.
+LEAST_READ, MOST_TIMES = 2_000_000, 100
+# Words of the network's own vocabulary by default, and words whose counts every task knows; others are joined.
 MODEL_WORDS, COMMON_WORDS = 2_048, 150_000
 ENDINGS = 32
 FOLDS, HELD_OUT = 5, 1
@@ -41,8 +41,9 @@ def _ending(word: bytes) -> int:
 
 
 class Vocabulary(NamedTuple):
-    """Common words by falling count; the first ``MODEL_WORDS`` are the network's. Logarithms are to base 10."""
+    """Common words by falling count; the first ``own_words`` are the network's. Logarithms are to base 10."""
 
+    own_words: int
     index: dict[bytes, int]
     log_counts: np.ndarray
     endings: np.ndarray
@@ -59,8 +60,8 @@ class Vocabulary(NamedTuple):
         others = [words[i] for i in rare]
         endings = self.endings[found] if len(self.endings) else np.zeros(len(found), np.int64)
         endings[rare] = [_ending(w) for w in others]
-        own = (found >= 0) & (found < MODEL_WORDS)
-        return np.where(own, found, MODEL_WORDS + endings), found[found >= 0], others
+        own = (found >= 0) & (found < self.own_words)
+        return np.where(own, found, self.own_words + endings), found[found >= 0], others
 
 
 def held_out(doc_id: Column) -> Column:
@@ -81,8 +82,8 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def build_vocabulary(counts: DataFrame, limit: int = COMMON_WORDS) -> Vocabulary:
-    """The most frequent words, ``limit`` at most, and the totals of the groups of other words."""
+def build_vocabulary(counts: DataFrame, own_words: int = MODEL_WORDS, limit: int = COMMON_WORDS) -> Vocabulary:
+    """The most frequent words, ``limit`` at most, and the totals of the groups of words outside the network."""
     level = F.floor(F.log2("n") * 8)
     common, least = 0, None
     for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
@@ -96,9 +97,10 @@ def build_vocabulary(counts: DataFrame, limit: int = COMMON_WORDS) -> Vocabulary
     totals = np.full(ENDINGS, 0.5)
     for ending, total in counts.groupBy(F.coalesce(letter, F.lit(0))).agg(F.sum(F.col("n") + F.lit(0.5))).collect():
         totals[ending] += total
-    for word, n in chosen[:MODEL_WORDS]:
+    for word, n in chosen[:own_words]:
         totals[_ending(word)] -= n + 0.5
     return Vocabulary(
+        own_words,
         {w: i for i, (w, _) in enumerate(chosen)},
         np.log10(np.array([n + 0.5 for _, n in chosen])),
         np.array([_ending(w) for w, _ in chosen], dtype=np.int64),
@@ -106,33 +108,37 @@ def build_vocabulary(counts: DataFrame, limit: int = COMMON_WORDS) -> Vocabulary
     )
 
 
-def fit_model(documents: DataFrame, vocabulary: Vocabulary, n_words: int) -> GruModel:
-    """Fit the network on all ``documents``, which have ``n_words`` words and ends."""
-    model = GruModel.new(-(-MODEL_WORDS // CLASS_SIZE) * CLASS_SIZE, ENDINGS)
-    if n_words > ONE_FIT:
-        return fit_in_rounds(documents, vocabulary, model, n_words)
-    rows = documents.select("text").toLocalIterator()
-    return fit_gru(model, [vocabulary.codes(tokens(r["text"] or "")) for r in rows])
-
-
-def fit_in_rounds(documents: DataFrame, vocabulary: Vocabulary, model: GruModel, n_words: int) -> GruModel:
-    """Learn from every document once, in tasks whose weights are averaged after each of ``ROUNDS``.
-
-    Each round has its own documents. Only the averaged weights reach the driver.
-    """
-    spark = documents.sparkSession
-    words = spark.sparkContext.broadcast(vocabulary)
+def encoded_texts(documents: DataFrame, vocabulary: Vocabulary, times: int) -> DataFrame:
+    """Each text's ``codes`` for the network, ``times`` over, in rounds that follow each other from a random one."""
+    words = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(5)
         for batch in batches:
-            codes = [words.value.codes(tokens(t)).astype(np.int16) for t in texts(batch.column("text"))]
-            rounds = pa.array(rng.integers(0, ROUNDS, len(codes), dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(codes, pa.list_(pa.int16())), rounds], ["codes", "round"])
+            codes = pa.array([words.value.codes(tokens(t)) for t in texts(batch.column("text"))], pa.list_(pa.int32()))
+            first = rng.integers(0, ROUNDS, len(codes))
+            for again in range(times):
+                rounds = pa.array((first + again) % ROUNDS, pa.int32())
+                yield pa.RecordBatch.from_arrays([codes, rounds], ["codes", "round"])
+
+    return documents.select("text").mapInArrow(encode, "codes array<int>, round int")
 
-    path, schema = run_dir(spark, "codes"), "codes array<smallint>, round int"
-    documents.select("text").mapInArrow(encode, schema).write.partitionBy("round").parquet(path)
-    encoded = spark.read.schema(schema).parquet(path)
+
+def fit_model(documents: DataFrame, vocabulary: Vocabulary, n_words: int) -> GruModel:
+    """Fit the network on all ``documents``, which have ``n_words`` words and ends.
+
+    Tasks learn from whole documents, and their weights are averaged after each of ``ROUNDS``. Each
+    round has its own share of the documents. Only the averaged weights reach the driver.
+    """
+    spark = documents.sparkSession
+    model = GruModel.new(-(-vocabulary.own_words // CLASS_SIZE) * CLASS_SIZE, ENDINGS)
+    if not n_words:
+        return model
+    times = min(MOST_TIMES, -(-LEAST_READ // n_words))
+    path = run_dir(spark, "codes")
+    coded = encoded_texts(documents, vocabulary, times)
+    coded.write.partitionBy("round").parquet(path)
+    encoded = spark.read.schema(coded.schema).parquet(path)
     sizes = {name: weights.size for name, weights in model.p.items()}
     for number in range(ROUNDS):
         shared = spark.sparkContext.broadcast(model)
@@ -147,10 +153,10 @@ def fit_in_rounds(documents: DataFrame, vocabulary: Vocabulary, model: GruModel,
                     held.append(codes.values.to_numpy().astype(np.int64))
                     size += len(held[-1])
                     if size >= BLOCK:
-                        fit_gru(own, held, None, progress=progress)
+                        fit_gru(own, held, progress=progress)
                         held, size, learned = [], 0, learned + size
             if held:
-                fit_gru(own, held, None, progress=progress)
+                fit_gru(own, held, progress=progress)
             if learned + size:
                 parts = np.array_split(np.concatenate([v.ravel() for v in own.p.values()]), 64)
                 columns = [pa.array(range(64), pa.int32()), pa.array([learned + size] * 64, pa.int64())]
@@ -161,7 +167,7 @@ def fit_in_rounds(documents: DataFrame, vocabulary: Vocabulary, model: GruModel,
             mean = np.average(weights, axis=0, weights=rows.column("n").to_numpy()).astype(np.float32)
             return pa.table({"part": rows.column("part")[:1], "weights": pa.array([mean], pa.list_(pa.float32()))})
 
-        tasks = max(1, n_words // (ROUNDS * TASK_WORDS))
+        tasks = max(1, times * n_words // (ROUNDS * TASK_WORDS))
         learned = encoded.where(F.col("round") == number).select("codes").coalesce(tasks)
         learned = learned.mapInArrow(learn, "part int, n long, weights array<float>")
         rows = learned.groupBy("part").applyInArrow(average, "part int, weights array<float>").collect()
@@ -173,7 +179,7 @@ def fit_in_rounds(documents: DataFrame, vocabulary: Vocabulary, model: GruModel,
     return model
 
 
-def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
+def score_documents(documents: DataFrame, training: DataFrame, own_words: int = MODEL_WORDS) -> DataFrame:
     """Score each row of ``documents`` by what ``training`` holds; both have ``doc_id`` and ``text``.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those seen in training),
@@ -181,11 +187,14 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     probability by the network). Null and empty texts have the end only. An empty training table
     leaves an untrained network, and all words unknown.
 
+    ``own_words`` is how many frequent words the network tells apart, a multiple of its class size.
+    Rarer ones are grouped by their last letter and share the group's probability by their counts.
+
     A task scores common words by itself; only its rare words are joined with their counts.
     """
     counts = written(count_words(training), "word_counts")
     n_train, n_types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
-    vocabulary = build_vocabulary(counts)
+    vocabulary = build_vocabulary(counts, own_words)
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, fit_model(training, vocabulary, n_train)))
     names = ["row", "doc_id", "n_tokens", "n_known", "model_part", "base_part", "word", "times"]
 
@@ -202,7 +211,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
                 known.append(len(common))
                 base.append(logs.sum())
                 # Words outside the network have their group's share, n + 0.5 of the group's total.
-                fixed.append(logs[common >= MODEL_WORDS].sum() - vocabulary.ending_logs[own[own >= MODEL_WORDS] - MODEL_WORDS].sum())
+                fixed.append(logs[common >= own_words].sum() - vocabulary.ending_logs[own[own >= own_words] - own_words].sum())
                 rare += [(row, w, n) for w, n in Counter(others).items()]
             modelled = log_likelihoods(model, codes) / np.log(10) + np.array(fixed)
             n, m = len(rows), len(rare)

@@ -45,7 +45,7 @@ def test_training_learns_an_order_of_words():
 
 def test_documents_are_scored_by_counts_and_model(spark, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 4)
-    monkeypatch.setattr(language_model.build_vocabulary, "__defaults__", (4,))
+    monkeypatch.setattr(language_model.build_vocabulary, "__defaults__", (language_model.MODEL_WORDS, 4))
     texts = ["A b a c", "a b\tb É", None, "", "q r s t u", "a " * 3000]
     training = spark.createDataFrame([(i, t) for i, t in enumerate(texts[:4])], "doc_id long, text string")
     documents = spark.createDataFrame([*((i, t, 1) for i, t in enumerate(texts)), (None, "b new", 1)], "doc_id long, text string, n int")
@@ -67,17 +67,40 @@ def test_model_beats_word_counts_on_held_out_documents(spark, small_dir):
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
 
 
-def test_one_fit_reads_every_document(spark, monkeypatch):
-    seen = []
-    monkeypatch.setattr(language_model, "fit_gru", lambda model, texts: seen.extend(texts) or model)
-    training = spark.range(3500).selectExpr("id AS doc_id", "'a b c' AS text")
-    language_model.score_documents(training.limit(1), training).collect()
-    assert sum(map(len, seen)) == 3500 * 4
+def test_every_document_is_read_equally_often(spark):
+    training = spark.range(3500).selectExpr("id AS doc_id", "concat('a b ', id) AS text").union(spark.sql("SELECT -1L, NULL"))
+    vocabulary = language_model.build_vocabulary(language_model.count_words(training))
+    rows = language_model.encoded_texts(training, vocabulary, 3).collect()
+    assert len(rows) == 3 * 3501 and {r["round"] for r in rows} == set(range(language_model.ROUNDS))
+    assert sum(len(r["codes"]) for r in rows) == 3 * (3500 * 4 + 1)
+
+
+def test_sums_of_window_gradients_equal_finite_differences():
+    model = gru.GruModel.new(64, 3, hidden=4)
+    model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
+    rng = np.random.default_rng(2)
+    x, y, state = rng.integers(0, 68, (5, 3)), rng.integers(0, 67, (5, 3)), rng.normal(size=(3, 4))
+    x[2, 1] = model.start_code
+    x[4, 0] = x[0, 0]
+
+    def loss():
+        now, total = state, 0.0
+        for codes, following in zip(x, y, strict=True):
+            now = model.step(model.p["inputs"][codes], now * (codes != model.start_code)[:, None])[0]
+            total -= model.outputs(now, following)[0].sum()
+        return total
+
+    _, gradients = gru._window_gradients(model, x, y, state)
+    for name, at in [("inputs", (x[0, 0], i)) for i in (0, 5, 10)] + [("recurrent", (i, j)) for i in (0, 3) for j in (1, 6, 11)]:
+        model.p[name][at] += 1e-5
+        up = loss()
+        model.p[name][at] -= 2e-5
+        assert abs(gradients[name][at] - (up - loss()) / 2e-5) < 1e-4
+        model.p[name][at] += 1e-5
 
 
 def test_tasks_learn_and_average(spark, monkeypatch):
     # Two made-up orders of words.
-    monkeypatch.setattr(language_model, "ONE_FIT", 1000)
     monkeypatch.setattr(language_model, "TASK_WORDS", 100_000)
     rows = [(i, "a b c d e f " * 200 if i % 2 else "z y x w v u " * 200) for i in range(1600)]
     training = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
