@@ -31,7 +31,7 @@ from cartlens.operators.scaling import Standardizer, fit_standardizer
 
 log = logging.getLogger(__name__)
 
-# Rows on which k-means tries its starts, and the number of starts.
+# Rows on which k-means prepares its starts, and the number of starts.
 START_ROWS, STARTS = 10_000, 10
 
 
@@ -69,7 +69,7 @@ def kmeans_fit(
     tol: float = 0.0,
     id_col: str = "order_id",
 ) -> KMeansResult:
-    """Lloyd's k-means by MLlib from the best of several starts; labels 1..k are cluster indices plus one.
+    """Lloyd's k-means by MLlib from the start that fits all points best; labels 1..k are cluster indices plus one.
 
     With ``tol = 0`` steps run until no centre moves, so each label is that
     of the nearest final centre, which is its cluster's mean. The start
@@ -90,13 +90,19 @@ def kmeans_fit(
 
 
 def starting_centers(rows: DataFrame, columns: Sequence[str], k: int, seed: int, id_col: str) -> list:
-    """The cheapest of ``STARTS`` k-means++ runs on ``START_ROWS`` rows at most, chosen by a hash of the key."""
+    """The cheapest over all ``rows`` of ``STARTS`` sets of centres.
+
+    Each set comes from k-means++ and Lloyd's steps on ``START_ROWS`` rows at most, chosen by a hash of
+    the key. One pass over all rows then compares the sets.
+    """
     sample = rows.orderBy(F.xxhash64(F.lit(seed), F.col(id_col)), id_col).limit(START_ROWS).select(*columns)
     x = np.unique(np.array(sample.collect(), dtype=np.float64).reshape(-1, len(columns)), axis=0, return_counts=True)
     x, weight = x
     rng = np.random.default_rng(seed)
-    best = (math.inf, x[:0])
-    for _ in range(STARTS if len(x) else 0):
+    if not len(x):
+        return []
+    found = []
+    for _ in range(STARTS):
         centers = x[rng.choice(len(x), 1, p=weight / weight.sum())]
         near = ((x - centers[0]) ** 2).sum(axis=1)
         while len(centers) < min(k, len(x)):
@@ -111,10 +117,10 @@ def starting_centers(rows: DataFrame, columns: Sequence[str], k: int, seed: int,
             if np.allclose(moved, centers, atol=1e-9):
                 break
             centers = moved
-        cost = weight @ distance.min(axis=1)
-        if cost < best[0]:
-            best = (cost, centers)
-    return list(best[1])
+        found.append(centers)
+    # Costs that differ only by the order of summation count as equal, so the first of equal sets stays.
+    costs = np.array([cost for cost, *_ in MX.nearest_moments(rows, columns, found)])
+    return list(found[int(np.argmax(costs <= costs.min() * (1 + 1e-9)))])
 
 
 def calinski_harabasz(points: DataFrame, columns: Sequence[str] = CLUSTER_COLUMNS, label: str = "label") -> DataFrame:

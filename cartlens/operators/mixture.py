@@ -137,15 +137,20 @@ def _posteriors(mix: Mixture, hard: bool = False) -> Respond:
 
 
 def _nearest(centers: np.ndarray, k: int) -> Respond:
-    """Each row wholly belongs to its nearest centre."""
+    """Each row wholly belongs to its nearest centre; the squared distances are summed in place of a likelihood."""
 
     def respond(x):
         distance = np.column_stack([((x - c) ** 2).sum(axis=1) for c in centers])
-        return _one_hot(distance.argmin(axis=1), k), 0.0
+        return _one_hot(distance.argmin(axis=1), k), distance.min(axis=1).sum()
 
     return respond
 
 
+def nearest_moments(points: DataFrame, columns: Sequence[str], centers: Sequence[np.ndarray]):
+    """For each set of centres: the summed squared distance to the nearest one, and moments by nearest centre."""
+    return _moments_pass(points, columns, [(len(c), _nearest(c, len(c))) for c in centers])
+
+
 def _moments_pass(points: DataFrame, columns: Sequence[str], models: Sequence[tuple[int, Respond]], label: str | None = None):
     """Log-likelihood, summed responsibilities and moments of all points, for each model (its size and ``Respond``)."""
     d = len(columns)

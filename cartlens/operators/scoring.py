@@ -85,8 +85,14 @@ def upload_statistics(uploads: DataFrame, features: Sequence[str] = SHOPPER_FEAT
 
 
 def validate_scoring_input(uploads: DataFrame, features: Sequence[str] = SHOPPER_FEATURES) -> DataFrame:
-    """``upload_id, n_rows, n_missing_cells, valid`` per upload."""
+    """``upload_id, n_rows, n_missing_cells, valid`` per upload.
+
+    No upload is valid if ``uploads`` lacks a feature, whose cells then count as missing, or has a
+    column that is no feature.
+    """
     complete = feature_set_complete(uploads, features)
+    absent = [c for c in features if c not in uploads.columns]
+    uploads = uploads.select("*", *[F.lit(None).cast("double").alias(c) for c in absent])
     stats = upload_statistics(uploads, features)
     return stats.select(
         "upload_id",

@@ -204,7 +204,7 @@ def stored_splits(shoppers: DataFrame, folder: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of a trained model before saving and after loading it back."""
+    """Predictions of a trained model before saving and after loading it back in a new session."""
     features = run_feature_job(spark, data_dir, run_dir(spark, "features"))
     trained = run_training_job(spark, features.shoppers, run_dir(spark, "training"))
     try:
@@ -214,7 +214,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         if isinstance(err, RuntimeError):
             raise
         log.info("refused to overwrite %s", trained.model_path)
-    loaded = TR.NextOrderClassifier.load(trained.model_path)
+    loaded = TR.NextOrderClassifier.load(trained.model_path, session=spark.newSession())
     scaled = trained.scaler.transform(features.shoppers)
     before = trained.model.predict(scaled).select("user_id", F.col("prediction").alias("prediction_before"))
     after = loaded.predict(scaled).select("user_id", F.col("prediction").alias("prediction_after"))

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlens.config import SHOPPER_FEATURES
 from cartlens.operators import scaling as SC
 from cartlens.operators import scoring as SCO
-from cartlens.sources.tables import load_table
+from cartlens.sources.tables import load_table, table_path
 
 
 def validate_scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per uploaded file: rows, missing feature cells and whether it can be scored."""
-    return SCO.validate_scoring_input(load_table(spark, data_dir, "shopper_uploads").drop("label"))
+    # Read with the file's own columns, since a declared schema would hide surplus ones.
+    return SCO.validate_scoring_input(spark.read.parquet(table_path(data_dir, "shopper_uploads")))
 
 
 def detect_unscaled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,21 @@ def test_kmeans_does_not_depend_on_partitions(spark):
     assert fits[0].cost <= 1.01 * best
 
 
+def test_kmeans_start_is_chosen_by_all_points(spark, monkeypatch):
+    # Centres come from few rows, most of which miss the small far cluster.
+    monkeypatch.setattr(clustering, "START_ROWS", 60)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(1500, 2)) + 6 * np.array([(i % 3, i % 2) for i in range(1500)])
+    x[:45] += 40
+    points = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "order_id long, x double, y double")
+    tried = []
+    compare = clustering.MX.nearest_moments
+    monkeypatch.setattr(clustering.MX, "nearest_moments", lambda rows, columns, sets: tried.extend(sets) or compare(rows, columns, sets))
+    chosen = np.array(clustering.starting_centers(points, ["x", "y"], 7, 903, "order_id"))
+    costs = [((x[:, None] - c) ** 2).sum(axis=2).min(axis=1).sum() for c in [chosen, *tried]]
+    assert len(tried) == clustering.STARTS and costs[0] <= min(costs) * (1 + 1e-6)
+
+
 def test_factor_fit_reaches_the_maximum_and_finds_planted_loadings():
     rng = np.random.default_rng(3)
     planted = rng.normal(size=(2, 12))
