@@ -5,6 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cartlens.config import FACTOR_NAMES, PROFILE_MODES, PROFILE_SHARES, SHOPPER_FEATURES, ModelConfig
+from cartlens.operators.training import NextOrderClassifier
 from cartlens.plans import jobs
 from cartlens.sources import feature_store
 from cartlens.streaming import stream_jobs
@@ -42,6 +43,8 @@ def test_saved_model_keeps_features_and_scaling(spark, trained):
     assert saved.scaler.stds[-1] == 0.0
     found = saved.model.predict(saved.scaler.transform(shopper_table(spark, 30)))
     assert found.where("label = prediction").count() == 30
+    elsewhere = NextOrderClassifier.load(trained[2], session=spark.newSession())
+    assert elsewhere.predict(found.drop("prediction"), "again").where("label = again").count() == 30
     with pytest.raises(AnalysisException):
         jobs.SavedModel.load(spark, trained[2] + "-absent")
 
