@@ -23,9 +23,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.operators.linear_models import pass_tasks
+
 log = logging.getLogger(__name__)
 
 COVARIANCE_TYPES = ("full", "tied", "diag", "spherical")
@@ -112,8 +116,43 @@ def _factor(covs: np.ndarray):
     return chol, logdet
 
 
-# Rows (the columns, then a label if asked for) to responsibilities and summed log-likelihood.
-Respond = Callable[[np.ndarray], tuple[np.ndarray, float]]
+# Rows that a task works on at once, few enough for the processor's cache.
+BLOCK_ROWS = 2048
+
+# Rows (the columns, then a label if asked for) and their products to responsibilities and summed log-likelihood.
+Respond = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, float]]
+
+
+def pack(points: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The points as ``block``s of doubles, row after row. Fits keep these, since reading single values takes longer than using them."""
+
+    def blocks(batches):
+        for batch in batches:
+            rows = read_points(batch, len(columns))
+            parts = [rows[at : at + BLOCK_ROWS].tobytes() for at in range(0, len(rows), BLOCK_ROWS)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], ["block"])
+
+    rows = points.select(*columns)
+    return rows.coalesce(pass_tasks(rows)).mapInArrow(blocks, "block binary")
+
+
+def read_points(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    """The rows of packed or of plain points as a matrix."""
+    if batch.schema.names == ["block"]:
+        return np.frombuffer(b"".join(batch["block"].to_pylist())).reshape(-1, width)
+    return np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(np.float64)
+
+
+def _products(x: np.ndarray) -> np.ndarray:
+    """One, the columns, and the product of each two columns. Densities and moments are sums of these."""
+    n, d = x.shape
+    out = np.empty((n, 1 + d + d * (d + 1) // 2))
+    out[:, 0], out[:, 1 : d + 1] = 1.0, x
+    at = d + 1
+    for i in range(d):
+        np.multiply(x[:, i:], x[:, i : i + 1], out=out[:, at : at + d - i])
+        at += d - i
+    return out
 
 
 def _one_hot(own: np.ndarray, k: int) -> np.ndarray:
@@ -124,11 +163,19 @@ def _one_hot(own: np.ndarray, k: int) -> np.ndarray:
 
 def _posteriors(mix: Mixture, hard: bool = False) -> Respond:
     """Posterior responsibilities; with ``hard``, each row wholly belongs to its likeliest component."""
-    weights, means = mix.weights, mix.means
+    weights, means, d = mix.weights, mix.means, mix.d
     chol, logdet = _factor(mix.full_covariances())
-
-    def respond(x):
-        lp = _log_prob(x, weights, means, chol, logdet)
+    root = np.linalg.inv(chol)
+    precision = np.transpose(root, (0, 2, 1)) @ root
+    linear = np.einsum("kde,ke->kd", precision, means)
+    constant = np.log(weights) - 0.5 * (d * LOG_2PI + logdet + (linear * means).sum(axis=1))
+    upper = np.triu_indices(d)
+    # Products of two different columns stand for both orders.
+    square = precision[:, upper[0], upper[1]] * np.where(upper[0] == upper[1], -0.5, -1.0)
+    factors = np.column_stack([constant, linear, square]).T
+
+    def respond(_, products):
+        lp = products @ factors
         top = lp.max(axis=1, keepdims=True)
         lse = top[:, 0] + np.log(np.exp(lp - top).sum(axis=1))
         return _one_hot(lp.argmax(axis=1), len(weights)) if hard else np.exp(lp - lse[:, None]), lse.sum()
@@ -139,8 +186,8 @@ def _posteriors(mix: Mixture, hard: bool = False) -> Respond:
 def _nearest(centers: np.ndarray, k: int) -> Respond:
     """Each row wholly belongs to its nearest centre; the squared distances are summed in place of a likelihood."""
 
-    def respond(x):
-        distance = np.column_stack([((x - c) ** 2).sum(axis=1) for c in centers])
+    def respond(x, _):
+        distance = np.maximum((x**2).sum(axis=1)[:, None] - 2 * x @ centers.T + (centers**2).sum(axis=1), 0.0)
         return _one_hot(distance.argmin(axis=1), k), distance.min(axis=1).sum()
 
     return respond
@@ -155,35 +202,38 @@ def _moments_pass(points: DataFrame, columns: Sequence[str], models: Sequence[tu
     """Log-likelihood, summed responsibilities and moments of all points, for each model (its size and ``Respond``)."""
     d = len(columns)
     cols = [*columns, *([label] if label else [])]
-    ends = np.cumsum([1 + k + k * d + k * d * d for k, _ in models])
+    width = 1 + d + d * (d + 1) // 2
+    ends = np.cumsum([1 + k * width for k, _ in models])
 
     def stats(batches):
         total = np.zeros(ends[-1])
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            rows = pdf[cols].to_numpy(dtype=np.float64)
-            x, parts = rows[:, :d], []
-            for k, respond in models:
-                resp, ll = respond(rows)
-                qk = [(x * resp[:, j : j + 1]).T @ x for j in range(k)]
-                parts += [[ll], resp.sum(axis=0), (resp.T @ x).ravel(), np.ravel(qk)]
-            total += np.concatenate(parts)
-        yield pd.DataFrame({"pos": np.arange(len(total), dtype=np.int32), "value": total})
+        for batch in batches:
+            table = read_points(batch, len(cols))
+            for at in range(0, len(table), BLOCK_ROWS):
+                rows = table[at : at + BLOCK_ROWS]
+                products = _products(rows[:, :d])
+                found = [respond(rows, products) for _, respond in models]
+                moments = np.hstack([resp for resp, _ in found]).T @ products
+                for (k, _), (_, ll), end in zip(models, found, ends, strict=True):
+                    total[end - 1 - k * width] += ll
+                    total[end - k * width : end] += moments[:k].ravel()
+                    moments = moments[k:]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["pos", "value"])
 
     summed = (
-        points.select(*cols)
-        .mapInPandas(stats, "pos int, value double")
+        (points if points.columns == ["block"] else points.select(*cols))
+        .mapInArrow(stats, "pos int, value double")
         .groupBy("pos")
         .agg(F.sum("value").alias("value"))
         .toPandas()
     )
     total = np.zeros(ends[-1])
     total[summed["pos"]] = summed["value"]
-    out = []
+    out, upper = [], np.triu_indices(d)
     for (k, _), v in zip(models, np.split(total, ends[:-1]), strict=True):
-        ll, nk, sk, qk = np.split(v, np.cumsum([1, k, k * d]))
-        out.append((float(ll[0]), nk, sk.reshape(k, d), qk.reshape(k, d, d)))
+        moments, second = v[1:].reshape(k, width), np.zeros((k, d, d))
+        second[:, upper[0], upper[1]] = second[:, upper[1], upper[0]] = moments[:, d + 1 :]
+        out.append((float(v[0]), moments[:, 0], moments[:, 1 : d + 1], second))
     return out
 
 
@@ -220,7 +270,7 @@ def mixture_from_labels(
     """
     covariance_type = covariance_type_name(covariance_type)
     d = len(columns)
-    by_label = (k, lambda rows: (_one_hot(rows[:, d].astype(np.int64), k), 0.0))
+    by_label = (k, lambda rows, _: (_one_hot(rows[:, d].astype(np.int64), k), 0.0))
     _, nk, sk, qk = _moments_pass(points, columns, [by_label], label)[0]
     weights, means, covs = _m_step(nk, sk, qk, covariance_type, reg_covar)
     mix = Mixture(weights, means, covs, covariance_type, n=int(round(nk.sum())))
@@ -267,12 +317,13 @@ def fit_mixtures(
     of a seeded k-means. Each stops by itself. ``dispersion`` is the Calinski-Harabasz score of the
     hard labels.
     """
-    from cartlens.operators.clustering import kmeans_fit
+    from cartlens.operators.clustering import kmeans_centers
 
     settings = [(k, covariance_type_name(t)) for k, t in settings]
     sizes = sorted({k for k, _ in settings})
+    source, points = points, pack(points, columns).persist(StorageLevel.MEMORY_AND_DISK)
     with ThreadPoolExecutor(max_workers=START_PARALLELISM) as pool:
-        starts = list(pool.map(lambda k: np.array(kmeans_fit(points, columns, k, seed, id_col=id_col).centers), sizes))
+        starts = list(pool.map(lambda k: kmeans_centers(source, columns, k, seed, id_col=id_col, blocks=points), sizes))
     found = _moments_pass(points, columns, [(k, _nearest(c, k)) for k, c in zip(sizes, starts, strict=True)])
     start_of = {k: moments for k, (_, *moments) in zip(sizes, found, strict=True)}
     mixtures = [
@@ -297,6 +348,7 @@ def fit_mixtures(
     passed = _moments_pass(points, columns, [(m.k, _posteriors(m, hard=True)) for m in mixtures])
     for mix, (ll, *moments) in zip(mixtures, passed, strict=True):
         mix.log_likelihood, mix.dispersion = ll, dispersion_score(*moments)
+    points.unpersist()
     return mixtures
 
 

@@ -78,3 +78,22 @@ def test_descriptions_of_unknown_labels(spark):
         order_types.apply_descriptions(types, texts)
     known = order_types.with_descriptions(types, order_types.latest_descriptions(texts))
     assert sorted(map(tuple, known.collect())) == [(1, "new"), (2, "kept")]
+
+
+def test_kmeans_follows_only_points_between_clusters(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(6000, 2)) * (3, 1)
+    points = spark.createDataFrame([tuple(map(float, r)) for r in x], "x double, y double")
+    start, steps = x[:5], 0
+    centers, last = start, None
+    while last is None or (centers != last).any():
+        last, steps = centers, steps + 1
+        own = ((x[:, None] - last) ** 2).sum(axis=2).argmin(axis=1)
+        centers = np.array([x[own == j].mean(axis=0) for j in range(5)])
+    passes = []
+    one_pass = clustering.summed
+    monkeypatch.setattr(clustering, "BORDER_ROWS", 1500)
+    monkeypatch.setattr(clustering, "summed", lambda *args: passes.append(1) or one_pass(*args))
+    found = clustering.settled_centers(clustering.MX.pack(points, ["x", "y"]), start, 300, 0.0)
+    assert np.allclose(found, centers, atol=1e-9)
+    assert len(passes) < steps / 2
