@@ -97,3 +97,23 @@ def test_kmeans_follows_only_points_between_clusters(spark, monkeypatch):
     found = clustering.settled_centers(clustering.MX.pack(points, ["x", "y"]), start, 300, 0.0)
     assert np.allclose(found, centers, atol=1e-9)
     assert len(passes) < steps / 2
+
+
+def test_silhouettes_of_several_clusterings_share_few_blocks(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(700, 2)).round(1)
+    labels = np.column_stack([1 + (x[:, 0] > 0), 1 + np.arange(700) % 3])
+    labels[0, 1] = 4
+    rows = [(i, *map(float, p), *map(int, own)) for i, (p, own) in enumerate(zip(x, labels, strict=True))]
+    points = spark.createDataFrame(rows, "order_id long, x double, y double, a int, b int")
+    found = clustering.silhouettes(points, ["x", "y"], ["a", "b"], block_size=300).orderBy("order_id").toPandas()
+    distance = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2))
+    for name, own in zip("ab", labels.T, strict=True):
+        sums = np.column_stack([distance[:, own == j].sum(axis=1) for j in np.unique(own)])
+        size, place = np.bincount(own)[1:], np.arange(len(x))
+        a = sums[place, own - 1] / np.maximum(size[own - 1] - 1, 1)
+        means = sums / size
+        means[place, own - 1] = np.inf
+        b = means.min(axis=1)
+        expected = np.where(size[own - 1] > 1, (b - a) / np.maximum(a, b), 0.0)
+        assert np.allclose(found[f"s_{name}"], expected, atol=1e-9)
