@@ -34,6 +34,9 @@ from cartlens.sources.tables import load_table
 
 log = logging.getLogger(__name__)
 
+# Input that one micro-batch reads. Each batch also pays for its state and logs, however small it is.
+BATCH_BYTES = 512 * 1024**2
+
 
 class BatchLog:
     """Per-batch outputs below ``folder``: each batch writes a fresh folder, then logs it.
@@ -73,9 +76,9 @@ class BatchLog:
         return self.spark.read.parquet(*paths)
 
 
-def run_product_counts(spark: SparkSession, lines_path: str, folder: str, files_per_batch: int = 1) -> None:
+def run_product_counts(spark: SparkSession, lines_path: str, folder: str, batch_bytes: int = BATCH_BYTES) -> None:
     """Stream the line files at ``lines_path`` into per-batch product totals below ``folder``."""
-    lines = spark.readStream.schema(ORDER_LINES).option("maxFilesPerTrigger", files_per_batch).parquet(lines_path)
+    lines = spark.readStream.schema(ORDER_LINES).option("maxBytesPerTrigger", batch_bytes).parquet(lines_path)
     counts = P.line_counts_by_product(lines)
 
     updates = BatchLog(spark, f"{folder}/updates")
@@ -109,9 +112,9 @@ def top_products_stream(spark: SparkSession, data_dir: str, n: int = 7) -> DataF
 
 
 def run_upload_scoring(spark: SparkSession, uploads_path: str, model, folder: str, k: int = 6,
-                       files_per_batch: int = 1) -> None:
+                       batch_bytes: int = BATCH_BYTES) -> None:
     """Stream uploaded rows, keeping each touched upload's per-type counts current below ``folder``."""
-    rows = spark.readStream.schema(SHOPPER_UPLOADS).option("maxFilesPerTrigger", files_per_batch).parquet(uploads_path)
+    rows = spark.readStream.schema(SHOPPER_UPLOADS).option("maxBytesPerTrigger", batch_bytes).parquet(uploads_path)
 
     staged_log = BatchLog(spark, f"{folder}/rows")
     current_log = BatchLog(spark, f"{folder}/current")

@@ -18,3 +18,12 @@ def test_product_counts_resume_where_they_stopped(spark, tmp_path):
     stream_jobs.run_product_counts(spark, str(lines), folder)
     found = {r["product_id"]: r["n_orders"] for r in stream_jobs.current_product_counts(spark, folder).collect()}
     assert found == Counter(p for part in products for p in part)
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    lines, folder = tmp_path / "lines", str(tmp_path / "stream")
+    rows = [tuple({"order_id": i, "product_id": i % 3}.get(c, 1) for c in ORDER_LINES.fieldNames()) for i in range(12)]
+    spark.createDataFrame(rows, ORDER_LINES).repartition(6).write.parquet(str(lines))
+    stream_jobs.run_product_counts(spark, str(lines), folder)
+    assert len(list((tmp_path / "stream" / "updates").glob("batch_id=*"))) == 1
+    assert {r["n_orders"] for r in stream_jobs.current_product_counts(spark, folder).collect()} == {4}
