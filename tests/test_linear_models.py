@@ -5,6 +5,7 @@ import pytest
 
 from cartlens.operators.linear_models import LinearTask, confusion_counts, fit_linear_models
 from cartlens.operators.scaling import fit_standardizer
+from cartlens.operators.training import fit_classifier
 
 FEATURES = ("a", "b", "c")
 
@@ -66,3 +67,17 @@ def test_every_model_is_optimal_for_its_own_settings(spark, rows):
 def test_no_rows(spark, rows):
     with pytest.raises(ValueError, match="no rows"):
         fit_linear_models(rows.where("false"), FEATURES, 3, [LinearTask("softmax")])
+
+
+@pytest.mark.parametrize("family", ["linear_svc", "logistic"])
+def test_classifiers_take_few_jobs_and_heed_row_weights(spark, rows, family):
+    # Label 2 is absent, so labels aren't numbered without gaps.
+    data = rows.where("label <> 2").selectExpr("*", "if(label = 1, 1D, 0D) + 1e-3 AS weight")
+    spark.sparkContext.setJobGroup(f"fit-{family}", "")
+    model = fit_classifier(data, family, FEATURES)
+    spark.sparkContext.setJobGroup("default", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit-{family}")) < 60
+    even = fit_classifier(data, family, FEATURES, weight=None)
+    counts = [m.predict(data).groupBy("prediction").count().collect() for m in (model, even)]
+    weighted, plain = ({r["prediction"]: r["count"] for r in c} for c in counts)
+    assert set(plain) == {1, 3} and weighted[1] > plain[1]
