@@ -9,6 +9,7 @@ import math
 import numpy as np
 import pytest
 
+from cartlens.operators import baskets as B
 from cartlens.operators import clustering as CL
 from cartlens.operators import factors as FA
 from cartlens.operators import metrics as M
@@ -187,3 +188,12 @@ def test_metrics_equal_hand_counts(spark):
     assert row["recall"] == pytest.approx(rec / n)
     assert row["f1"] == pytest.approx(f1 / n)
     assert M.classification_metrics(df.limit(0)).count() == 0
+
+
+def test_repeated_orders_count_once_without_sorting(spark, capsys):
+    rows = [(1, 7, "prior", 1, 2, 3, None)] * 3 + [(2, 7, "train", 2, 2, 3, 4.0)]
+    names = "order_id long, user_id long, eval_set string, order_number int, order_dow int, order_hour_of_day int"
+    orders = B.distinct_orders(spark.createDataFrame(rows, names + ", days_since_prior_order double"))
+    assert sorted(r["order_id"] for r in orders.collect()) == [1, 2]
+    orders.explain()
+    assert "Sort" not in capsys.readouterr().out
