@@ -118,9 +118,11 @@ def purchase_waits(orders: DataFrame, lines: DataFrame, products: DataFrame) ->
         F.first("stop", ignorenulls=True).over(later).alias("stop"),
         F.max("days").over(by_user).alias("end"),
     )
-    bought = lines.select("order_id", "product_id").distinct().join(products.select("product_id", "department_id"), "product_id")
+    bought = lines.select("order_id", "product_id").join(products.select("product_id", "department_id"), "product_id")
     again = Window.partitionBy("user_id", "product_id").orderBy("place")
     waits = bought.join(known, "order_id").withColumn("next", F.lead(F.struct("place", "days")).over(again))
+    # Lines that an order repeats follow each other; the last one tells the next order.
+    waits = waits.where(F.col("next").isNull() | (F.col("next.place") != F.col("place")))
     finished = F.col("next").isNotNull() & (F.col("stop").isNull() | (F.col("next.place") < F.col("stop.place")))
     until = F.when(finished, F.col("next.days")).otherwise(F.coalesce("stop.day", "end"))
     return waits.select("department_id", (until - F.col("days")).alias("day"), finished.alias("finished"))

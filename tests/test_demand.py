@@ -1,6 +1,7 @@
 """Supply forecasts, association rules and waits against plain calculations on made-up orders."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
@@ -103,3 +104,15 @@ def test_expected_lines_of_small_histories(spark):
     s, w = demand.SHOPPER_PRIOR, demand.WEEKDAY_PRIOR
     assert found[0, 7] == pytest.approx((3 + s * (2 + w * 1.5) / (1 + w)) / (2 + s))
     assert found[None, 8] == pytest.approx((1 + w * 0.5) / (1 + w))
+
+
+def test_waits_count_repeated_lines_once_without_a_shuffle_for_them(spark, capsys):
+    orders = [(1, 7, 1, None), (2, 7, 2, 5.0)]
+    waits = demand.purchase_waits(
+        spark.createDataFrame(orders, "order_id long, user_id long, order_number int, days_since_prior_order double"),
+        spark.createDataFrame([(1, 3)] * 3 + [(2, 3)] * 2, "order_id long, product_id long"),
+        spark.createDataFrame([(3, 9)], "product_id long, department_id int"),
+    )
+    assert sorted(map(tuple, waits.collect())) == [(9, 0.0, False), (9, 5.0, True)]
+    waits.explain()
+    assert not re.search(r"hashpartitioning\(order_id#\d+L, product_id", capsys.readouterr().out)
