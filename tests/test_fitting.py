@@ -14,6 +14,15 @@ def test_constant_columns_become_exactly_zero(spark):
     assert scaled.agg(F.stddev_pop("b")).first()[0] == pytest.approx(1.0)
 
 
+def test_scaling_leaves_out_missing_cells_and_takes_no_wide_aggregate(spark, monkeypatch):
+    rows = spark.createDataFrame([(1.0, None), (2.0, None), (None, None), (6.0, None)], "a double, b double").repartition(3)
+    monkeypatch.setattr(type(rows), "agg", None)
+    scaler = scaling.fit_standardizer(rows, ["a", "b"])
+    assert scaler.means == (pytest.approx(3.0), None) and scaler.stds == (pytest.approx(np.std([1, 2, 6])), None)
+    filled = scaling.fit_standardizer(rows, ["a", "b"], fill_null=0.0)
+    assert filled.means == (pytest.approx(2.25), 0.0) and filled.stds == (pytest.approx(np.std([1, 2, 0, 6])), 0.0)
+
+
 def test_kmeans_does_not_depend_on_partitions(spark):
     rng = np.random.default_rng(2)
     rows = [(i, *map(float, rng.normal(size=2) + 3 * np.array([i % 4, i % 3]))) for i in range(900)]
