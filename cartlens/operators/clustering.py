@@ -45,16 +45,18 @@ BORDER_ROWS = 100_000
 MARGINS = 1.25 ** np.arange(-120, 60)
 
 
-def cluster_points(clean_baskets: DataFrame, scale: bool = True, columns: Sequence[str] = CLUSTER_COLUMNS):
+def cluster_points(
+    clean_baskets: DataFrame, scale: bool = True, columns: Sequence[str] = CLUSTER_COLUMNS, persist: bool = True
+):
     """``order_id`` and the twelve inputs as doubles, z-scored when ``scale``.
 
     The unscaled points are persisted here, since fitting the scaler and
     every clustering pass read them; z-scoring is then a cheap projection
     over the cached rows, so the basket pipeline runs once and only one copy
-    is cached.
+    is cached. Without ``persist``, the caller keeps what the baskets come from.
     """
     pts = select_features(clean_baskets).select("order_id", *[F.col(c).cast("double").alias(c) for c in columns])
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK) if persist else pts
     scaler: Standardizer | None = None
     if scale:
         scaler = fit_standardizer(pts, columns)
@@ -68,6 +70,7 @@ class KMeansResult:
     centers: list
     cost: float
     k: int
+    dispersion: float = float("nan")
 
 
 def kmeans_fit(
@@ -87,10 +90,10 @@ def kmeans_fit(
     """
     blocks = MX.pack(points, columns).persist(StorageLevel.MEMORY_AND_DISK)
     centers = kmeans_centers(points, columns, k, seed, max_iter, tol, id_col, blocks)
-    cost = MX.nearest_moments(blocks, columns, [centers])[0][0] if len(centers) else 0.0
+    cost, *moments = MX.nearest_moments(blocks, columns, [centers])[0] if len(centers) else (0.0,)
     blocks.unpersist()
     labels = with_nearest(points.select(id_col, *columns), columns, {"label": centers}).select(id_col, "label")
-    return KMeansResult(labels, centers.tolist(), cost, k)
+    return KMeansResult(labels, centers.tolist(), cost, k, MX.dispersion_score(*moments) if moments else 1.0)
 
 
 def kmeans_centers(
@@ -115,20 +118,26 @@ def kmeans_sizes(
     return found
 
 
-def with_nearest(points: DataFrame, columns: Sequence[str], centers: dict[str, np.ndarray]) -> DataFrame:
-    """The points with a column for each set of centres: the nearest one, numbered from 1, the lower one of equals."""
+def with_nearest(
+    points: DataFrame, columns: Sequence[str], centers: dict[str, np.ndarray], keep: Sequence[str] | None = None
+) -> DataFrame:
+    """The points with a column for each set of centres: the nearest one, numbered from 1, the lower one of equals.
+
+    ``keep`` names the columns to return beside them, by default all.
+    """
+    keep = list(points.columns if keep is None else keep)
 
     def label(batches):
         for batch in batches:
             x = [batch[c].to_numpy(zero_copy_only=False) for c in columns]
-            out = list(batch.columns)
+            out = [batch[c] for c in keep]
             for found in centers.values():
                 distance = [sum((v - m) ** 2 for v, m in zip(x, center, strict=True)) for center in found]
                 own = np.argmin(distance, axis=0) + 1 if batch.num_rows else np.zeros(0)
                 out.append(pa.array(own.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays(out, [*batch.schema.names, *centers])
+            yield pa.RecordBatch.from_arrays(out, [*keep, *centers])
 
-    schema = StructType([*points.schema.fields, *(StructField(name, IntegerType()) for name in centers)])
+    schema = StructType([*(points.schema[c] for c in keep), *(StructField(name, IntegerType()) for name in centers)])
     return points.mapInArrow(label, schema)
 
 

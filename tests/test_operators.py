@@ -116,6 +116,18 @@ def test_mixture_em_recovers_separated_blobs(spark, blobs):
         assert len({assigned[i] for i in ids}) == 1
 
 
+def test_large_mixtures_take_few_passes_and_fit_as_well(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    pts = rng.normal(size=(12_000, 3)) + 1.3 * rng.integers(0, 3, size=(12_000, 1))
+    df = points_frame(spark, pts, np.ones(len(pts), int)).persist()
+    plain = MX.fit_mixture(df, COLS, k=3)
+    monkeypatch.setattr(MX, "SAMPLE_ROWS", 2_000)
+    fit = MX.fit_mixture(df, COLS, k=3)
+    assert fit.converged and fit.n == len(pts) and fit.n_iter < plain.n_iter
+    assert all(after >= before - 1e-9 for before, after in zip(fit.history, fit.history[1:]))
+    assert fit.log_likelihood > plain.log_likelihood - 2e-3 * len(pts)
+
+
 def test_mixtures_fitted_together_equal_those_fitted_alone(spark, blobs):
     pts, labels = blobs
     df = points_frame(spark, pts, labels).persist()

@@ -55,3 +55,13 @@ def test_unknown_cluster_method_falls_back_to_kmeans(spark, small_dir, caplog):
     assert "unknown cluster method" in caplog.text
     assert sorted(found.collect()) == sorted(expected.collect())
     assert {r["label"] for r in expected.collect()} == set(range(1, 9))
+
+
+def test_baskets_are_labelled_where_they_are(spark, small_dir, tmp_path):
+    FeatureFrames.load(spark, small_dir).cleaned.kept.write.parquet(str(tmp_path / "baskets"))
+    clean = spark.read.parquet(str(tmp_path / "baskets"))
+    for method in ("gmm", "kmeans"):
+        labelled, _ = label_baskets_frame(clean, method)
+        assert "Join" not in labelled._jdf.queryExecution().analyzed().toString()
+        assert labelled.columns == [*clean.columns, "label"]
+        assert labelled.drop("label").exceptAll(clean).isEmpty() and labelled.count() == clean.count()
