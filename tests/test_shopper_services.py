@@ -5,6 +5,8 @@ import pytest
 
 from cartlens.operators import factors as FA
 from cartlens.operators.standing import shares_at_most
+from cartlens.plans import shopper_services
+from cartlens.plans.frames import FeatureFrames
 
 
 def test_shares_equal_counting(spark):
@@ -40,3 +42,11 @@ def test_factor_scores(spark):
     spread = np.cov(scores.T, ddof=0)
     assert abs(spread[0, 1]) < 1e-6 and np.diag(spread).max() <= 1
     assert max(abs(np.corrcoef(scores[:, i], hidden[:, j])[0, 1]) for i in (0, 1) for j in (0, 1)) > 0.95
+
+
+def test_paths_read_the_lines_once(spark, small_dir, monkeypatch):
+    loaded = []
+    load = FeatureFrames.load
+    monkeypatch.setattr(FeatureFrames, "load", lambda *args: loaded.append(args) or load(*args))
+    paths = shopper_services.order_type_paths(spark, small_dir)
+    assert len(loaded) == 1 and paths.count() > 0
